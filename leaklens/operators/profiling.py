@@ -95,14 +95,36 @@ def exact_summary(long: DataFrame, group: str = "feature", value: str = "value")
 
 
 def box_stats(long: DataFrame, group: str = "feature", value: str = "value") -> DataFrame:
-    """Hinges (type-7 quartiles), median, whiskers at the most extreme values within 1.5 IQR, outliers."""
+    """n, Tukey hinges (medians of the halves, each with the median when n is odd), median, whiskers
+    at the most extreme values within 1.5 hinge spreads, and the count of values outside them."""
     v = F.col(value)
-    clean = long.where(v.isNotNull() & ~F.isnan(v))
-    qs = ranking.exact_quantile_row(clean, value, [0.25, 0.5, 0.75], ["lower_hinge", "median", "upper_hinge"], group)
-    fences = qs.withColumn("_iqr", F.col("upper_hinge") - F.col("lower_hinge")) \
-        .withColumn("_lf", F.col("lower_hinge") - 1.5 * F.col("_iqr")) \
-        .withColumn("_uf", F.col("upper_hinge") + 1.5 * F.col("_iqr"))
-    inside = (v >= F.col("_lf")) & (v <= F.col("_uf"))
-    return clean.join(F.broadcast(fences), group).groupBy(group, "lower_hinge", "median", "upper_hinge").agg(
-        F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
+    clean = long.where(v.isNotNull() & ~F.isnan(v)).select(group, v.cast("double").alias("_v"))
+    ranked = ranking.positions(clean, ["_v"], group, name="_pos", size_name="_n")
+    sizes = ranked.groupBy(group).agg(F.first("_n").alias("n"))
+    half = F.ceil(F.col("n") / 2)
+
+    def mid(first: Column, count: Column):
+        return first + F.floor((count - 1) / 2), first + F.ceil((count - 1) / 2)
+
+    specs = {"median": mid(F.lit(1), F.col("n")), "lower_hinge": mid(F.lit(1), half),
+             "upper_hinge": mid(F.col("n") - half + 1, half)}
+    targets = sizes.select(group, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_stat"), lo.cast("bigint").alias("_lo"), hi.cast("bigint").alias("_hi"))
+        for k, (lo, hi) in specs.items()])).alias("t")).select(group, "t.*")
+    wanted = targets.select(group, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
+    picked = ranked.join(wanted, [group, "_pos"]).select(group, "_pos", "_v")
+    vals = (targets.join(picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_a"), [group, "_lo"])
+            .join(picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_b"), [group, "_hi"])
+            .groupBy(group).agg(*[F.max(F.when(F.col("_stat") == k, (F.col("_a") + F.col("_b")) / 2)).alias(k)
+                                  for k in specs]))
+    fences = sizes.join(vals, group).withColumn("_spread", F.col("upper_hinge") - F.col("lower_hinge")) \
+        .withColumn("_lf", F.col("lower_hinge") - 1.5 * F.col("_spread")) \
+        .withColumn("_uf", F.col("upper_hinge") + 1.5 * F.col("_spread"))
+    x = F.col("_v")
+    inside = (x >= F.col("_lf")) & (x <= F.col("_uf"))
+    whiskers = clean.join(F.broadcast(fences.select(group, "_lf", "_uf")), group).groupBy(group).agg(
+        F.min(F.when(inside, x)).alias("whisker_lo"), F.max(F.when(inside, x)).alias("whisker_hi"),
         F.count(F.when(~inside, 1)).alias("n_outliers"))
+    return fences.join(whiskers, group).select(
+        group, F.col("n").cast("bigint"), "lower_hinge", "median", "upper_hinge", "whisker_lo", "whisker_hi",
+        F.col("n_outliers").cast("bigint"))
