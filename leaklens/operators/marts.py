@@ -23,8 +23,15 @@ def _in_days(col: str, start: str | None, end: str | None):
     return cond
 
 
-def mart_daily_zone(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Per (pickup day, pickup zone): counts, sums and exact rounded means of staged trips."""
+ZONE_KEYS = ["partition_date", "pickup_zone_id"]
+
+
+def zone_day_sums(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Additive per (pickup day, pickup zone) sums and counts; the mart is a projection of them.
+
+    Keeping the state additive lets a batch build and a streaming aggregation share one definition,
+    and lets late trips update a day by adding to its sums.
+    """
     tip_ok = F.col("tip_amount").isNotNull()
     tip_pct = F.least(F.col("tip_amount") * F.lit(100) / F.col("fare_amount"), F.lit(100))
     return (
@@ -32,19 +39,39 @@ def mart_daily_zone(trips: DataFrame, start: str | None = None, end: str | None
         .groupBy(F.col("pickup_date").alias("partition_date"), F.col("pulocationid").alias("pickup_zone_id"))
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            F.sum("fare_amount").cast("decimal(14,2)").alias("total_fare"),
-            F.sum("total_amount").cast("decimal(14,2)").alias("total_revenue"),
-            numeric.mean("fare_amount", 2, "decimal(10,2)").alias("avg_fare"),
-            numeric.mean("total_amount", 2, "decimal(10,2)").alias("avg_total"),
-            F.round(F.sum("trip_distance"), 2).cast("decimal(14,2)").alias("total_distance_mi"),
-            numeric.mean("trip_distance", 3, "decimal(10,3)").alias("avg_distance_mi"),
-            numeric.mean("trip_duration_min", 2, "decimal(10,2)").alias("avg_duration_min"),
-            numeric.mean(tip_pct, 2, "decimal(7,2)", where=tip_ok).alias("avg_tip_pct"),
+            F.sum("fare_amount").alias("sum_fare"),
+            F.sum("total_amount").alias("sum_total"),
+            F.sum("trip_distance").alias("sum_distance"),
+            F.sum("trip_duration_min").alias("sum_duration"),
+            F.sum(F.when(tip_ok, tip_pct.cast("decimal(38,10)"))).alias("sum_tip_pct"),
+            F.count(F.when(tip_ok, F.lit(1))).alias("tip_trips"),
             F.count_if("is_airport_pickup").alias("airport_pickup_count"),
         )
     )
 
 
+def zone_day_mart(sums: DataFrame) -> DataFrame:
+    """The daily zone mart columns from ``zone_day_sums``: totals, exact rounded means, counts."""
+    n = F.col("trip_count")
+    return sums.select(
+        "partition_date", "pickup_zone_id", "trip_count",
+        F.col("sum_fare").cast("decimal(14,2)").alias("total_fare"),
+        F.col("sum_total").cast("decimal(14,2)").alias("total_revenue"),
+        numeric.ratio("sum_fare", n, 2, "decimal(10,2)").alias("avg_fare"),
+        numeric.ratio("sum_total", n, 2, "decimal(10,2)").alias("avg_total"),
+        F.round(F.col("sum_distance"), 2).cast("decimal(14,2)").alias("total_distance_mi"),
+        numeric.ratio("sum_distance", n, 3, "decimal(10,3)").alias("avg_distance_mi"),
+        numeric.ratio("sum_duration", n, 2, "decimal(10,2)").alias("avg_duration_min"),
+        numeric.ratio("sum_tip_pct", "tip_trips", 2, "decimal(7,2)").alias("avg_tip_pct"),
+        "airport_pickup_count",
+    )
+
+
+def mart_daily_zone(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per (pickup day, pickup zone): counts, sums and exact rounded means of staged trips."""
+    return zone_day_mart(zone_day_sums(trips, start, end))
+
+
 def mart_daily_zone_pair(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per (pickup day, pickup zone, dropoff zone): trips, revenue and mean distance and duration."""
     return (

@@ -14,6 +14,7 @@ from leaklens import session
 from leaklens.operators import flows, marts, trends, trips
 from leaklens.plans import refresh, runlog
 from leaklens.sources import loaders, schemas
+from leaklens.streaming import zone_mart
 
 MONTH_START, MONTH_END, MONTH_LAST = "2024-01-01", "2024-02-01", "2024-01-31"
 
@@ -175,3 +176,11 @@ def approx_zone_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_log_status(spark: SparkSession, log_path: str) -> DataFrame:
     return runlog.latest_status(spark, log_path)
+
+
+def taxi_zone_mart_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the daily zone mart from the trip files read as a stream; return the mart it holds."""
+    base = session.work_path(spark, "zone_mart_stream")
+    raw = zone_mart.trip_stream(spark, root, "taxi_trips.parquet", files_per_trigger)
+    zone_mart.run(spark, raw, f"{base}/mart", f"{base}/checkpoint", MONTH_START, MONTH_LAST, MONTH_END)
+    return zone_mart.read_mart(spark, f"{base}/mart")
