@@ -19,6 +19,7 @@ from leaklens.functions import numeric
 from leaklens.operators import cohorts, marts, quality, sellers, shop
 from leaklens.plans import refresh, runlog, taxi
 from leaklens.sources import loaders, schemas
+from leaklens.streaming import summary_mart
 
 MART_START, MART_END = "2017-01-01", "2018-11-30"
 SELLER_MART, SUMMARY_MART = "mart_olist_daily_seller", "mart_olist_daily_summary"
@@ -303,3 +304,10 @@ def export_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFram
 
 def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
     return export_reports(spark, dashboard_reports(spark, root), session.work_path(spark, "dashboard"))
+
+
+def shop_summary_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the daily summary from orders, items and reviews read as streams; return the mart."""
+    base = session.work_path(spark, "summary_stream")
+    summary_mart.run(spark, summary_mart.sources(spark, root, files_per_trigger), base, MART_START, MART_END)
+    return summary_mart.read_mart(spark, base)

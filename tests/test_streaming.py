@@ -44,3 +44,38 @@ def test_zone_mart_stream_resumes_with_late_files(spark, sf001):
     want = marts.mart_daily_zone(taxi.valid_trips(spark, sf001), taxi.MONTH_START, taxi.MONTH_LAST)
     assert partial > 0
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_summary_stream_equals_batch_mart(spark, sf001):
+    from leaklens.plans import shop, shop_sql
+    assert_same(shop.shop_summary_stream(spark, sf001), sf001, shop_sql.SUMMARY_MART_ROWS)
+
+
+def test_summary_stream_with_late_items_and_reviews(spark, sf001):
+    from leaklens.plans import shop, shop_sql
+    from leaklens.streaming import summary_mart
+    work = tempfile.mkdtemp(prefix="summary-stream-")
+    inbox, later = os.path.join(work, "inbox"), os.path.join(work, "later")
+    os.makedirs(inbox)
+    os.makedirs(later)
+    # Items and reviews come first, orders in two parts, the second part only after a restart.
+    _write_chunks(os.path.join(sf001, "shop_orders.parquet"), later, ["o1.parquet", "o2.parquet"], 2)
+    _write_chunks(os.path.join(sf001, "shop_order_items.parquet"), inbox, ["i1.parquet"], 1)
+    _write_chunks(os.path.join(sf001, "shop_reviews.parquet"), inbox, ["r1.parquet"], 1)
+    os.rename(os.path.join(later, "o1.parquet"), os.path.join(inbox, "o1.parquet"))
+    streams = lambda: summary_mart.envelope({
+        "orders": _file_stream(spark, inbox, "o*.parquet", "shop_orders"),
+        "items": _file_stream(spark, inbox, "i*.parquet", "shop_order_items"),
+        "reviews": _file_stream(spark, inbox, "r*.parquet", "shop_reviews")})
+    base = os.path.join(work, "run")
+    summary_mart.run(spark, streams(), base, shop.MART_START, shop.MART_END)
+    os.rename(os.path.join(later, "o2.parquet"), os.path.join(inbox, "o2.parquet"))
+    summary_mart.run(spark, streams(), base, shop.MART_START, shop.MART_END)
+    assert_same(summary_mart.read_mart(spark, base), sf001, shop_sql.SUMMARY_MART_ROWS)
+
+
+def _file_stream(spark, folder, pattern, table):
+    from leaklens.sources import loaders, schemas
+    reader = spark.readStream.schema(spark.read.parquet(os.path.join(folder, pattern)).schema) \
+        .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", 1)
+    return loaders.conform(reader.parquet(folder), schemas.schema(table))
