@@ -49,28 +49,34 @@ def null_profile(df: DataFrame) -> DataFrame:
         .alias("missing_frac"))
 
 
-def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
-    """Equal-width bins from min to max (last bin closed), empty bins included, with densities."""
+def histogram(df: DataFrame, value: str, bins: int = 50, group: str | None = None) -> DataFrame:
+    """Equal-width bins from min to max (last bin closed), empty bins included, with densities.
+
+    With ``group`` every group gets its own range and bins (one row per group and bin).
+    """
     v = F.col(value).cast("double")
-    clean = df.where(v.isNotNull() & ~F.isnan(v)).select(v.alias("_v"))
-    rng = clean.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    g = group or "_g"
+    src = df if group else df.withColumn("_g", F.lit(0))
+    clean = src.where(v.isNotNull() & ~F.isnan(v)).select(g, v.alias("_v"))
+    rng = clean.groupBy(g).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_n"))
     nb = F.when(F.col("_hi") > F.col("_lo"), F.lit(bins)).otherwise(F.lit(1))
     width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / bins).otherwise(F.lit(0.0))
     rng = rng.where(F.col("_n") > 0).withColumn("_nb", nb).withColumn("_w", width)
-    binned = clean.crossJoin(F.broadcast(rng)).select(
-        F.when(F.col("_w") > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.col("_nb")))
+    binned = clean.join(rng, g).select(g, F.when(
+        F.col("_w") > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.col("_nb")))
         .otherwise(F.lit(1)).cast("int").alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(g, "bin").agg(F.count(F.lit(1)).alias("count"))
     spine = rng.select("*", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin"))
-    out = spine.join(counts, "bin", "left").select(
-        F.col("bin").cast("int"),
+    out = spine.join(counts, [g, "bin"], "left").select(
+        g, F.col("bin").cast("int"),
         (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lo"),
         F.when(F.col("bin") == F.col("_nb"), F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * F.col("_w")).alias("hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         F.col("_n"), F.col("_w"))
-    return out.select("bin", "lo", "hi", "count",
-                      F.when(F.col("_w") > 0, F.col("count") / (F.col("_n") * F.col("_w")))
-                      .otherwise(F.lit(1.0)).alias("density"))
+    out = out.select(g, "bin", "lo", "hi", "count",
+                     F.when(F.col("_w") > 0, F.col("count") / (F.col("_n") * F.col("_w")))
+                     .otherwise(F.lit(1.0)).alias("density"))
+    return out if group else out.drop("_g")
 
 
 def approx_summary(long: DataFrame, group: str = "feature", value: str = "value",
