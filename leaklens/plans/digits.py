@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaklens import session
 from leaklens.functions import ranking
-from leaklens.operators import profiling, uncertainty
+from leaklens.operators import profiling, training, uncertainty
 from leaklens.sources import loaders
 
 TABLE = "embeddings"
@@ -102,3 +103,119 @@ def perturbation_probe(spark: SparkSession, root: str) -> DataFrame:
 
 def uncertainty_summary(spark: SparkSession, root: str) -> DataFrame:
     return uncertainty.uncertainty_summary(ensemble_uncertainty(spark, root), evidential_predict(spark, root))
+
+
+# --- trained classifiers ------------------------------------------------------------------------------
+
+BASELINE_SEED, ENSEMBLE_SEEDS = 42, [1000, 1001, 1002, 1003, 1004]
+
+
+def split_images(spark: SparkSession, root: str) -> DataFrame:
+    return images(spark, root).join(train_val_split(spark, root), "sample_id")
+
+
+def save_models(spark: SparkSession, runs: list, name: str) -> str:
+    """Write the best-epoch parameters of each run (one row per member) and return the folder."""
+    path = session.work_path(spark, name)
+    spark.createDataFrame([(i, r.seed, r.best_epoch, r.best_theta.tolist()) for i, r in enumerate(runs)],
+                          "member int, seed int, best_epoch int, theta array<double>").write.parquet(path)
+    return path
+
+
+def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
+    runs = training.train(split_images(spark, root), [BASELINE_SEED])
+    save_models(spark, runs, "baseline_model")
+    return training.history_frame(spark, runs, with_member=False)
+
+
+def _ensemble_runs(spark: SparkSession, root: str) -> list:
+    return training.train(split_images(spark, root), ENSEMBLE_SEEDS)
+
+
+def fit_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    runs = _ensemble_runs(spark, root)
+    save_models(spark, runs, "ensemble_models")
+    return training.history_frame(spark, runs, with_member=True)
+
+
+def fit_evidential(spark: SparkSession, root: str) -> DataFrame:
+    runs = training.train(split_images(spark, root), [BASELINE_SEED], objective="evidential", clip=5.0)
+    save_models(spark, runs, "evidential_model")
+    return training.history_frame(spark, runs, with_member=False)
+
+
+def early_stopping(spark: SparkSession, root: str) -> DataFrame:
+    return training.early_stopping(fit_ensemble(spark, root))
+
+
+def training_curve_summary(spark: SparkSession, root: str) -> DataFrame:
+    return training.curve_summary(fit_ensemble(spark, root))
+
+
+def _held_out_probs(held: DataFrame, runs: list, evidential: bool = False) -> DataFrame:
+    parts = []
+    for i, run in enumerate(runs):
+        z = training.logits_of(run.best_theta, F.col("pixels"))
+        d = uncertainty.pinned(held.select("sample_id", "label", "pixels"), "_z", z)
+        probs = (uncertainty.evidential_alpha(F.col("_z")) if evidential else uncertainty.softmax(F.col("_z")))
+        d = uncertainty.pinned(d, "_a", probs)
+        if evidential:
+            d = uncertainty.pinned(d, "_s", F.aggregate("_a", F.lit(0.0), lambda a, v: a + v))
+            d = d.withColumn("probs", F.transform("_a", lambda a: a / F.col("_s"))) \
+                .withColumn("uncertainty", F.lit(float(uncertainty.CLASSES)) / F.col("_s"))
+        else:
+            d = d.withColumn("probs", F.col("_a"))
+        parts.append(d.withColumn("member", F.lit(i)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def digit_uncertainty_study(spark: SparkSession, root: str) -> DataFrame:
+    """Train baseline, evidential and ensemble models, compare them on held-out images, and run the
+    noise and rotation sweep with the trained ensemble (written under the shared folder)."""
+    rows = split_images(spark, root)
+    baseline = training.train(rows, [BASELINE_SEED])
+    evidential = training.train(rows, [BASELINE_SEED], objective="evidential", clip=5.0)
+    ensemble = training.train(rows, ENSEMBLE_SEEDS)
+    for name, runs in (("baseline", baseline), ("evidential", evidential), ("ensemble", ensemble)):
+        training.history_frame(spark, runs, with_member=True).write.parquet(session.work_path(spark, f"{name}_history"))
+    held = rows.where(F.col("is_val"))
+    correct = (uncertainty.first_argmax(F.col("probs")) == F.col("label")).cast("double")
+    base = _held_out_probs(held, baseline).agg(
+        F.avg(correct).alias("accuracy"), F.avg(uncertainty.entropy(F.col("probs"))).alias("mean_entropy")).select(
+        F.lit("baseline").alias("method"), "accuracy", "mean_entropy", F.lit(None).cast("double").alias("mean_mi"),
+        F.lit(None).cast("double").alias("mean_uncertainty"))
+    evi = _held_out_probs(held, evidential, evidential=True).agg(
+        F.avg(correct).alias("accuracy"), F.avg(uncertainty.entropy(F.col("probs"))).alias("mean_entropy"),
+        F.avg("uncertainty").alias("mean_uncertainty")).select(
+        F.lit("evidential").alias("method"), "accuracy", "mean_entropy", F.lit(None).cast("double").alias("mean_mi"),
+        "mean_uncertainty")
+    ens_rows = uncertainty.ensemble_summary(_held_out_probs(held, ensemble).select("sample_id", "label", "probs"),
+                                            ["sample_id", "label"])
+    ens = ens_rows.agg(F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy"),
+                       F.avg("entropy").alias("mean_entropy"), F.avg("mi").alias("mean_mi")).select(
+        F.lit("ensemble").alias("method"), "accuracy", "mean_entropy", "mean_mi",
+        F.lit(None).cast("double").alias("mean_uncertainty"))
+    sweep = robustness_sweep(held, ensemble)
+    sweep.write.parquet(session.work_path(spark, "ensemble_robustness"))
+    return base.unionByName(evi).unionByName(ens)
+
+
+def robustness_sweep(imgs: DataFrame, runs: list, seed: int = SEED) -> DataFrame:
+    """Ensemble summary of the trained members on every noise level and rotation of each image."""
+    noise = uncertainty.perturb_noise(imgs.select("sample_id", "pixels", "label"), uncertainty.NOISE_LEVELS, seed).select(
+        "sample_id", F.lit("noise").alias("kind"), F.col("sigma").alias("level"), "pixels")
+    rot = uncertainty.perturb_rotation(imgs.select("sample_id", "pixels", "label"), uncertainty.ANGLES).select(
+        "sample_id", F.lit("rotation").alias("kind"), F.col("angle").cast("double").alias("level"), "pixels")
+    variants = noise.unionByName(rot)
+    keys = ["sample_id", "kind", "level"]
+    parts = []
+    for run in runs:
+        d = uncertainty.pinned(variants, "_z", training.logits_of(run.best_theta, F.col("pixels")))
+        parts.append(uncertainty.pinned(d, "probs", uncertainty.softmax(F.col("_z"))).select(*keys, "probs"))
+    probs = parts[0]
+    for p in parts[1:]:
+        probs = probs.unionByName(p)
+    return uncertainty.ensemble_summary(probs, keys).select(*keys, "pred", "confidence", "entropy", "mi", "prob_var")

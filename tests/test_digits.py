@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from leaklens.operators import uncertainty
+from leaklens.operators import training, uncertainty
 from leaklens.plans import digits, digits_sql
 from tests.oracle import assert_same
 
@@ -78,3 +78,38 @@ def test_ensemble_laws_under_perturbation(spark, sf001):
             & (curves["entropy"] <= math.log(10) + 1e-9)).all()
     hist = digits.confidence_histogram(spark, sf001).toPandas()
     assert set(hist.groupby("grp")["bin"].count()) <= {1, 20}
+
+
+def test_training_history_laws(spark, sf001):
+    hist = digits.fit_ensemble(spark, sf001).toPandas()
+    for _, h in hist.groupby("member"):
+        h = h.sort_values("epoch")
+        assert list(h["epoch"]) == list(range(1, len(h) + 1))
+        assert h[["train_acc", "val_acc"]].apply(lambda c: c.between(0, 1)).all().all()
+        assert (h[["train_loss", "val_loss"]] >= 0).all().all()
+        best = int(h.loc[h["val_loss"].idxmin(), "epoch"])
+        assert len(h) <= best + 3 or len(h) == 30
+
+
+def test_early_stopping_rule(spark):
+    losses = [1.0, 0.99994, 0.99988, 1.1, 1.2, 1.3, 0.5]
+    hist = spark.createDataFrame([(0, e + 1, 0.0, v, 0.0, 0.0) for e, v in enumerate(losses)],
+                                 "member int, epoch int, train_loss double, val_loss double, train_acc double, val_acc double")
+    row = training.early_stopping(hist).first()
+    assert (row.best_epoch, row.best_loss, row.stop_epoch) == (3, 0.99988, 6)
+
+
+def test_curve_summary_cuts_to_shortest(spark):
+    hist = spark.createDataFrame([(0, 1, 1.0), (0, 2, 1.0), (0, 3, 1.0), (1, 1, 3.0), (1, 2, 3.0)],
+                                 "member int, epoch int, train_loss double").selectExpr(
+        "member", "epoch", "train_loss", "train_loss AS val_loss", "0.5 AS train_acc", "0.5 AS val_acc")
+    out = training.curve_summary(hist).orderBy("epoch").collect()
+    assert [(r.epoch, r.train_loss_mean, r.train_loss_sd) for r in out] == [(1, 2.0, 1.0), (2, 2.0, 1.0)]
+
+
+def test_study_laws(spark, data_root):
+    out = {r.method: r for r in digits.digit_uncertainty_study(spark, os.path.join(data_root, "sf0.1")).collect()}
+    assert set(out) == {"baseline", "evidential", "ensemble"}
+    assert out["baseline"].accuracy > 0.3 and out["ensemble"].accuracy > 0.3
+    ens = out["ensemble"]
+    assert 0 <= ens.mean_mi <= ens.mean_entropy <= math.log(10)
