@@ -3,7 +3,8 @@
 k-means runs every start (and every k) at once: each Lloyd iteration is ONE distributed pass in
 which ``mapInPandas`` assigns each row to its nearest centroid under every configuration and emits
 per-partition sums, reduced by a small ``groupBy``.  Only centroids (starts x k x dims numbers) travel
-between driver and executors.  Initial centroids come from k-means++ on a bounded hash sample.
+between driver and executors.  Each start is seeded by k-means++ and run to convergence on a bounded
+hash sample first (the whole table when it is small), so the distributed passes only refine.
 
 Mixtures use MLlib's distributed EM (``GaussianMixture``, full covariance).
 
@@ -54,6 +55,22 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return j, d2[np.arange(len(x)), j]
 
 
+def _local_lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Lloyd iterations on the in-memory sample (an empty cluster keeps its centre)."""
+    c = centres.copy()
+    for _ in range(max_iter):
+        j, _ = _nearest(x, c)
+        new = c.copy()
+        for k in range(len(c)):
+            members = x[j == k]
+            if len(members):
+                new[k] = members.mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return c
+
+
 def kmeans_multi(points: DataFrame, id_col: str, dims: list[str], ks: list[int], starts: int, seed: int,
                  max_iter: int = 100, tol: float = 1e-10) -> dict[int, tuple[np.ndarray, float]]:
     """Best (lowest within-cluster sum of squares) centroids for each k over ``starts`` starts."""
@@ -67,7 +84,8 @@ def kmeans_multi(points: DataFrame, id_col: str, dims: list[str], ks: list[int],
         for s in range(starts):
             rng = np.random.default_rng([seed, k, s])
             kk = min(k, len(sample))
-            configs.append((k, _plus_plus(sample, kk, rng)))
+            # Converged on the bounded sample first; the distributed passes below then only refine.
+            configs.append((k, _local_lloyd(sample, _plus_plus(sample, kk, rng))))
     sc = points.sparkSession.sparkContext
     active = list(range(len(configs)))
     cost = [math.inf] * len(configs)
@@ -138,7 +156,7 @@ def assign(points: DataFrame, dims: list[str], centres: np.ndarray, label: str =
 
 
 def gaussian_mixture(points: DataFrame, dims: list[str], k: int, seed: int, max_iter: int = 100,
-                     tol: float = 1e-5):
+                     tol: float = 1e-3):
     """MLlib full-covariance mixture; returns the model and the assembled frame."""
     vec = VectorAssembler(inputCols=dims, outputCol="_features").transform(points)
     model = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",

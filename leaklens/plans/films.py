@@ -174,7 +174,7 @@ def gmm_select(spark: SparkSession, root: str, max_k: int = 9) -> DataFrame:
     ll1, n = segments.single_gaussian_loglik(points, DIMS)
     rows = [(1, ll1)]
     for k in range(2, max_k + 1):
-        model, _ = segments.gaussian_mixture(points, DIMS, k, MIXTURE_SEED, max_iter=100, tol=1e-4)
+        model, _ = segments.gaussian_mixture(points, DIMS, k, MIXTURE_SEED)
         rows.append((k, float(model.summary.logLikelihood)))
     out = []
     for k, ll in rows:
