@@ -26,17 +26,16 @@ def _in_days(col: str, start: str | None, end: str | None):
 ZONE_KEYS = ["partition_date", "pickup_zone_id"]
 
 
-def zone_day_sums(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Additive per (pickup day, pickup zone) sums and counts; the mart is a projection of them.
+SUM_COLS = ["trip_count", "sum_fare", "sum_total", "sum_distance", "sum_duration", "sum_tip_pct", "tip_trips",
+            "airport_pickup_count"]
 
-    Keeping the state additive lets a batch build and a streaming aggregation share one definition,
-    and lets late trips update a day by adding to its sums.
-    """
+
+def _day_sums(trips: DataFrame, keys: list, start: str | None, end: str | None) -> DataFrame:
     tip_ok = F.col("tip_amount").isNotNull()
     tip_pct = F.least(F.col("tip_amount") * F.lit(100) / F.col("fare_amount"), F.lit(100))
     return (
         trips.where(_in_days("pickup_date", start, end))
-        .groupBy(F.col("pickup_date").alias("partition_date"), F.col("pulocationid").alias("pickup_zone_id"))
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
             F.sum("fare_amount").alias("sum_fare"),
@@ -50,6 +49,38 @@ def zone_day_sums(trips: DataFrame, start: str | None = None, end: str | None =
     )
 
 
+def zone_day_sums(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Additive per (pickup day, pickup zone) sums and counts; the mart is a projection of them.
+
+    Keeping the state additive lets a batch build and a streaming aggregation share one definition,
+    and lets late trips update a day by adding to its sums.
+    """
+    return _day_sums(trips, [F.col("pickup_date").alias("partition_date"), F.col("pulocationid").alias("pickup_zone_id")],
+                     start, end)
+
+
+def flow_day_sums(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The same additive sums per (pickup day, pickup zone, dropoff zone): one scan of the trips
+    serves both daily marts, which are roll-ups of it (at most days x zones x zones rows)."""
+    return _day_sums(trips, [F.col("pickup_date").alias("partition_date"), F.col("pulocationid").alias("pickup_zone_id"),
+                             F.col("dolocationid").alias("dropoff_zone_id")], start, end)
+
+
+def zone_sums_from_flows(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(*ZONE_KEYS).agg(*[F.sum(c).alias(c) for c in SUM_COLS])
+
+
+def pair_day_mart(flows: DataFrame) -> DataFrame:
+    """The daily route mart from ``flow_day_sums``."""
+    n = F.col("trip_count")
+    return flows.select(
+        "partition_date", "pickup_zone_id", "dropoff_zone_id", "trip_count",
+        F.round(F.col("sum_total"), 2).cast("decimal(14,2)").alias("total_revenue"),
+        numeric.ratio("sum_distance", n, 3, "decimal(10,3)").alias("avg_distance_mi"),
+        numeric.ratio("sum_duration", n, 2, "decimal(10,2)").alias("avg_duration_min"),
+    )
+
+
 def zone_day_mart(sums: DataFrame) -> DataFrame:
     """The daily zone mart columns from ``zone_day_sums``: totals, exact rounded means, counts."""
     n = F.col("trip_count")

@@ -41,9 +41,13 @@ def valid_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_marts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    staged = valid_trips(spark, root)
-    return (marts.mart_daily_zone(staged, MONTH_START, MONTH_LAST),
-            marts.mart_daily_zone_pair(staged, MONTH_START, MONTH_LAST))
+    """The month's zone and route marts from one scan of the trips.
+
+    Trips are aggregated once per (day, pickup zone, dropoff zone) and checkpointed; both marts are
+    roll-ups of that table, so the reports built on them never rescan the trip files.
+    """
+    flows = session.materialize(marts.flow_day_sums(valid_trips(spark, root), MONTH_START, MONTH_LAST))
+    return (marts.zone_day_mart(marts.zone_sums_from_flows(flows)), marts.pair_day_mart(flows))
 
 
 # --- loading and staging ---------------------------------------------------------------------
