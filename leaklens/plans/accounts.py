@@ -25,7 +25,13 @@ def raw_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    return outliers.complete_cases(raw_accounts(spark, root))
+    """Prepared accounts, checkpointed: every detector reads them, some several times."""
+    return session.materialize(outliers.complete_cases(raw_accounts(spark, root)))
+
+
+def forest_scores(prep: DataFrame) -> DataFrame:
+    """Forest scores, checkpointed so thresholds and flags see one scoring pass."""
+    return session.materialize(outliers.isolation_scores(prep))
 
 
 def complete_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +78,7 @@ def approx_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def isolation_scores(spark: SparkSession, root: str) -> DataFrame:
-    return outliers.isolation_scores(prepared(spark, root))
+    return forest_scores(prepared(spark, root))
 
 
 def flag_top_fraction(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +93,11 @@ def flag_top_fraction(spark: SparkSession, root: str) -> DataFrame:
 
 def score_correlations(spark: SparkSession, root: str) -> DataFrame:
     prep = prepared(spark, root)
-    return outliers.score_correlations(prep, outliers.isolation_scores(prep))
+    return outliers.score_correlations(prep, forest_scores(prep))
 
 
 def score_curve(spark: SparkSession, root: str) -> DataFrame:
-    return outliers.score_curve(session.materialize(isolation_scores(spark, root)))
+    return outliers.score_curve(isolation_scores(spark, root))
 
 
 def log_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +121,7 @@ def normal_qq(spark: SparkSession, root: str) -> DataFrame:
 def study_flags(spark: SparkSession, root: str) -> DataFrame:
     """Per-account flags of all four detectors, one plan over the prepared accounts."""
     prep = prepared(spark, root)
-    forest_flags = outliers.flag_at_least(outliers.isolation_scores(prep), "if_score")
+    forest_flags = outliers.flag_at_least(forest_scores(prep), "if_score")
     lasso = outliers.residual_flags(prep, outliers.fit_lasso(prep))
     return (prep.select("address")
             .join(forest_flags.select("address", F.col("if_score").alias("forest_score"),
