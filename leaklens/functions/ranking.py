@@ -5,7 +5,7 @@ one task.  Rows are range-partitioned on (group, order), so every task holds a c
 the global order; a row's index inside its slice comes from ``monotonically_increasing_id`` after
 the within-partition sort, and slice offsets come from per-partition counts (one row per partition,
 so that side is bounded by the partition count, never by the data).  A hot group simply spans
-several partitions.
+several partitions.  The sorted rows are checkpointed once, so the data is sorted exactly once.
 
 ``exact_quantiles`` builds type-7 quantiles (linear interpolation between order statistics, the
 default of R and NumPy) on top of it: the two order statistics around ``h = (n - 1) p + 1`` are
@@ -19,6 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaklens import session
+
 
 def _parts(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -38,6 +40,10 @@ def positions(df: DataFrame, order: list[str], group: str | None = None, name: s
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_local", F.monotonically_increasing_id()
                      - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+    # One sort of the data: the offsets, the group starts and every consumer of the result read
+    # this checkpoint instead of re-planning the range shuffle, and a lost executor cannot
+    # renumber rows that were already placed.
+    d = session.materialize(d)
     counts = d.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
