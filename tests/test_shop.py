@@ -1,4 +1,6 @@
-"""Marketplace jobs against their reference SQL, over the sf0.01 tables."""
+"""Marketplace jobs against their reference SQL, over the sf0.01 tables and the odd tables."""
+
+import os
 
 import pytest
 
@@ -27,6 +29,11 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+def test_matches_reference_sql(spark, root, name, job, sql):
+    assert_same(job(spark, root), root, sql)
