@@ -81,9 +81,9 @@ class Forest:
 
 
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, depth_limit: int):
-    feat, thr, left, right, size = [], [], [], [], []
+    """Random splits until a node holds one row, cannot be split, or reaches the depth limit."""
+    feat, thr, left, right, size = [-1], [0.0], [-1], [-1], [len(x)]
     stack = [(np.arange(len(x)), 0, 0)]
-    feat.append(-1); thr.append(0.0); left.append(-1); right.append(-1); size.append(len(x))
     while stack:
         idx, depth, node = stack.pop()
         size[node] = len(idx)
@@ -100,8 +100,8 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, depth_limit: int):
             p = float(np.nextafter(lo[q], hi[q]))
         mask = sub[:, q] < p
         li, ri = len(feat), len(feat) + 1
-        for _ in range(2):
-            feat.append(-1); thr.append(0.0); left.append(-1); right.append(-1); size.append(0)
+        for column, blank in ((feat, -1), (thr, 0.0), (left, -1), (right, -1), (size, 0)):
+            column.extend([blank, blank])
         feat[node], thr[node], left[node], right[node] = q, p, li, ri
         stack.append((idx[mask], depth + 1, li))
         stack.append((idx[~mask], depth + 1, ri))
