@@ -37,7 +37,7 @@ SPACE = "▁"
 #: Texts of each batch that the sentencepiece library encodes as well.
 PARITY_TEXTS = 8
 #: Texts encoded together, and distinct words kept with their ids in a worker before it starts afresh.
-TOGETHER, CACHED_WORDS = 512, 1_000_000
+TOGETHER, CACHED_WORDS = 256, 400_000
 
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
