@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaklens.session import materialize
+
 #: A cut follows a byte whose hash starts with CUT_BITS zeros, unless another such byte is among the
 #: CLOSE bytes before it.  Where no cut comes for LONGEST bytes, one is made.
 CUT_BITS, CLOSE, LONGEST = 5, 8, 1024
@@ -91,7 +93,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.col(f"`{doc_id}`").alias("doc_id"), F.inline(chunks(F.col(f"`{text}`").cast("string")))
     )
     owner = F.when(F.col("first"), F.col("doc_id"))
-    known = (
+    # Kept as a table of its own, so that Spark can split the rows of a very common chunk in the join.
+    known = materialize(
         cut.groupBy("digest")
         .agg(F.count(owner).alias("holders"), F.min(owner).alias("first_doc_id"), F.min_by("start", owner).alias("first_start"))
         .where("holders > 1")

@@ -99,8 +99,9 @@ def near_duplicates(
     linked = firsts.join(roots, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     merged = linked.join(smallest, "root").select("fingerprint", "component_id")
-    components = firsts.join(merged, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+    # Kept as a table of its own, so that Spark can split the copies of a very common text in the join.
+    components = materialize(
+        firsts.join(merged, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
     )
     return prints.join(components, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 

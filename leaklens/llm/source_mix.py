@@ -152,7 +152,8 @@ def _planned(docs: DataFrame, keep: Column, doc_id: str, text: str, source: str,
         .groupBy("source", "size")
         .agg(F.map_from_entries(F.collect_list(F.struct("share", "draw"))).alias("lowest"))
     )
-    plan = _join(copies, lucky, ["source", "size"], "left")
+    # Kept as a table of its own, so that Spark can split a very common size in the join.
+    plan = materialize(_join(copies, lucky, ["source", "size"], "left"))
     more = F.coalesce(F.col("draw") <= F.element_at("lowest", share), F.lit(False)).cast("bigint")
     return _join(_join(sized, plan, ["source", "size"], "left"), per_source, ["source"]).select(
         "document",
