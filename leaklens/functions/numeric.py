@@ -1,27 +1,33 @@
 """Exact ratios and rounding.
 
-Spark's ``round`` rounds half away from zero (HALF_UP) on decimals and doubles, which is the rule
-the reports use.  Averages of money are taken as decimal sum over count, so the quotient keeps at
-least 18 fractional digits before the final rounding and exact halves are never lost to a
-six-digit intermediate the way ``avg`` on a decimal would.
+Reports round half away from zero.  Dividing decimals would first cut the quotient to a few digits and
+then round it again, which turns 50 / 101 into 0.4951, so ratios are rounded in whole numbers instead.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WIDE = "decimal(38,18)"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _millionths(c) -> Column:
+    """A number in millionths, as a whole number of up to 26 digits."""
+    return (_col(c).cast("decimal(26,6)") * F.lit(1_000_000)).cast("decimal(26,0)")
+
+
 def ratio(num, den, digits: int, dtype: str | None = None) -> Column:
-    """num / den rounded half away from zero; NULL when den is 0 or NULL."""
-    q = F.try_divide(_col(num).cast("decimal(38,10)"), _col(den).cast("decimal(38,10)"))
-    out = F.round(q, digits)
+    """num / den rounded half away from zero; NULL when den is 0 or NULL.  Both may have six decimals."""
+    n, d = _millionths(num), _millionths(den)
+    doubled = F.abs(d) * F.lit(2)
+    size = F.call_function("div", F.abs(n) * F.lit(2 * 10**digits) + F.abs(d), F.nullif(doubled, F.lit(0).cast("decimal(26,0)")))
+    signed = F.when((n < 0) != (d < 0), -size).otherwise(size)
+    out = signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-digits))
     return out.cast(dtype) if dtype else out
 
 
@@ -38,12 +44,3 @@ def mean(col, digits: int, dtype: str | None = None, where: Column | None = None
 def pct(num, den, digits: int = 2, dtype: str | None = None) -> Column:
     """100 x num / den, rounded."""
     return ratio(_col(num).cast("decimal(38,10)") * F.lit(100), den, digits, dtype)
-
-
-def round_to(col, digits: int, dtype: str) -> Column:
-    return F.round(_col(col), digits).cast(dtype)
-
-
-def nan_to_null(col) -> Column:
-    c = _col(col)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

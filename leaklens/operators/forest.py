@@ -27,8 +27,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 EULER_GAMMA = 0.5772156649015329
 NODE_DDL = "tree int, node int, feature int, threshold double, left int, right int, size int"
-# Above this many (row, tree) pairs, memberships are drawn per row copy instead of per tree.
-PAIRWISE_LIMIT = 20_000_000
 
 
 def average_path(n) -> np.ndarray:
@@ -132,19 +130,11 @@ def fit(df: DataFrame, features: list[str], id_col: str, n_trees: int = 300, psi
     trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
     if n_rows <= psi:
         pairs = base.withColumn("_tree", F.explode(trees))
-    elif n_rows * n_trees <= PAIRWISE_LIMIT:
+    else:
+        # Each row draws for every tree on its own; only the pairs drawn leave the row.
         q = min(1.0, 1.3 * psi / n_rows)
         chosen = F.filter(trees, lambda t: _unit(F.lit(seed), rid, t, F.lit("member")) < q)
         pairs = base.withColumn("_tree", F.explode(chosen))
-    else:
-        lam = 1.3 * n_trees * psi / n_rows
-        copies = max(1, math.ceil(lam))
-        frac = min(1.0, lam / copies)
-        pairs = (base.where(_unit(F.lit(seed), rid, F.lit("keep")) < frac)
-                 .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-                 .withColumn("_tree", F.pmod(F.xxhash64(F.lit(seed), rid, F.col("_copy"), F.lit("tree")),
-                                             F.lit(n_trees)))
-                 .drop("_copy"))
     pairs = pairs.select(F.col("_tree").cast("int").alias("_tree"), rid.alias("_rid"),
                          _unit(F.lit(seed), rid, F.col("_tree"), F.lit("key")).alias("_key"),
                          *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])

@@ -159,7 +159,8 @@ def flag_at_least(scores: DataFrame, score: str, q: float = 1 - CONTAMINATION, f
 def score_correlations(prepared: DataFrame, scores: DataFrame, id_col: str = "address",
                        features: list[str] = FEATURES) -> DataFrame:
     j = prepared.join(scores, id_col)
-    r = j.agg(*[F.when((F.stddev_pop(f) > 0) & (F.stddev_pop("if_score") > 0), F.corr(f, "if_score")).alias(f)
+    # A constant column has no correlation: its deviation of zero gives NULL.
+    r = j.agg(*[F.try_divide(F.covar_pop(f, "if_score"), F.stddev_pop(f) * F.stddev_pop("if_score")).alias(f)
                 for f in features])
     long = r.withColumn("_k", F.lit(0)).unpivot(["_k"], features, "feature", "r").drop("_k")
     long = long.withColumn("abs_r", F.abs("r"))

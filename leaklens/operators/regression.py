@@ -180,18 +180,11 @@ def lasso_cv(df: DataFrame, target: str, predictors: list[str], fold: Column, k:
     lam_max = float(np.max(np.abs(corr))) if corr.size else 0.0
     grid = lam_max * np.power(min_ratio, np.arange(n_lambda) / max(n_lambda - 1, 1)) if lam_max > 0 else np.zeros(1)
     p = len(predictors)
-    # Full-data path first; it ends early once the fit explains 99.9% of the variance, and the
-    # folds are scored on the same penalties.
-    sst = total.syy - total.sy * total.sy / total.n
     beta = np.zeros(p)
     fits = []
     for lam in grid:
         b0, coef, beta = _solve(total, lam, beta)
         fits.append((b0, coef))
-        explained = 1.0 - _sse(total, b0, coef) / sst if sst > 0 else 1.0
-        if explained >= 0.999:
-            break
-    grid = grid[: len(fits)]
     sse = np.zeros(len(grid))
     n_total = sum(f.n for f in folds if f.n > 0)
     for f in folds:

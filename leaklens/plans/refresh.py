@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaklens import session
 from leaklens.plans import runlog
 
 _DAY_IN_PATH = re.compile(r"partition_date=(\d{4}-\d{2}-\d{2})")
@@ -82,7 +83,8 @@ def refresh_partitions(spark: SparkSession, asset: Asset, days: Sequence[str], l
         if asset.stamp_col:
             df = df.withColumn(asset.stamp_col, F.localtimestamp())
             cols = [c for c in cols if c != asset.stamp_col] + [asset.stamp_col]
-        df = df.select(*cols, part)
+        df = session.materialize(df.select(*cols, part))
+        written = {r[0].isoformat(): r[1] for r in df.groupBy(part).count().collect()}
         existing = _days_with_files(spark, asset.path)
         table = _ensure_table(spark, df, asset)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -91,16 +93,10 @@ def refresh_partitions(spark: SparkSession, asset: Asset, days: Sequence[str], l
             df.write.mode("overwrite").insertInto(table)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        written = {
-            r[0].isoformat(): r[1]
-            for r in spark.read.parquet(asset.path)
-            .where(F.col(part).isin([F.lit(d).cast("date") for d in days]))
-            .groupBy(part).count().collect()
-        }
+        # Days that had rows before and have none now are emptied.
         for d in sorted((existing & set(days)) - set(written)):
-            col_list = ", ".join(f"`{c}`" for c in cols)
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{part}` = DATE'{d}') "
-                      f"SELECT {col_list} FROM {table} WHERE false")
+            nothing = ", ".join(f"CAST(NULL AS {kind}) AS `{c}`" for c, kind in df.dtypes if c != part)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{part}` = DATE'{d}') SELECT {nothing} WHERE false")
     except Exception as exc:
         runlog.append_events(spark, log_path, asset.name, [(d, "failed", None, str(exc)) for d in days])
         raise

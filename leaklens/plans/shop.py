@@ -8,6 +8,7 @@ columns the report needs.  Jobs that persist tables write under the session's sh
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from leaklens.plans import refresh, runlog, taxi
 from leaklens.sources import loaders, schemas
 from leaklens.streaming import summary_mart
 
+log = logging.getLogger(__name__)
+
 MART_START, MART_END = "2017-01-01", "2018-11-30"
 SELLER_MART, SUMMARY_MART = "mart_olist_daily_seller", "mart_olist_daily_summary"
 STAGED_TABLES = ["orders", "order_items", "payments", "reviews", "customers", "sellers", "products"]
@@ -151,8 +154,9 @@ def run_checks(spark: SparkSession, root: str, results_path: str) -> DataFrame:
     """Run the ten checks, append them with their check time; returns the rows just appended."""
     frames = all_staged(spark, root)
     raws = {"trips": taxi.raw_trips(spark, root), "orders": raw(spark, root, "shop_orders")}
-    results = quality.staging_checks(raws, frames).withColumn("checked_at", F.localtimestamp())
-    results = session.materialize(results)
+    results = session.materialize(quality.staging_checks(raws, frames))
+    # Stamped after the checks have run, however long they took.
+    results = session.materialize(results.withColumn("checked_at", F.localtimestamp()))
     results.write.mode("append").parquet(results_path)
     return results
 
@@ -269,10 +273,6 @@ def shop_mart_backfill_resume(spark: SparkSession, root: str, stop_after_chunks:
     return status.select("asset_name", "partition_key", "final_status", F.col("rows_written").cast("bigint"))
 
 
-def run_log_status(spark: SparkSession, log_path: str) -> DataFrame:
-    return runlog.latest_status(spark, log_path)
-
-
 # --- dashboard export -------------------------------------------------------------------------------
 
 def dashboard_reports(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
@@ -298,6 +298,7 @@ def export_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFram
             build().coalesce(1).write.mode("overwrite").option("header", True).csv(path)
             status.append((name, spark.read.option("header", True).csv(path).count(), True))
         except Exception:
+            log.exception("report %s was skipped", name)
             status.append((name, None, False))
     return spark.createDataFrame(status, "report_name string, rows_written bigint, ok boolean")
 

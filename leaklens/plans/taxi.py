@@ -178,10 +178,6 @@ def approx_zone_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return flows.zone_fare_quantiles(valid_trips(spark, root))
 
 
-def run_log_status(spark: SparkSession, log_path: str) -> DataFrame:
-    return runlog.latest_status(spark, log_path)
-
-
 def taxi_zone_mart_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the daily zone mart from the trip files read as a stream; return the mart it holds."""
     base = session.work_path(spark, "zone_mart_stream")

@@ -26,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "leakl
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

@@ -79,3 +79,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def stream_pattern(path: str) -> str:
+    """A pattern that matches just ``path``: streams take a single file only where a pattern finds it."""
+    return path.replace(".parquet", "[.]parquet")

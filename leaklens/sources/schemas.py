@@ -45,10 +45,6 @@ RAW_DDL = {
         "product_description_lenght INT, product_photos_qty INT, product_weight_g INT, "
         "product_length_cm INT, product_height_cm INT, product_width_cm INT"
     ),
-    "shop_geolocation": (
-        "geolocation_zip_code_prefix STRING, geolocation_lat DECIMAL(11,8), geolocation_lng DECIMAL(11,8), "
-        "geolocation_city STRING, geolocation_state STRING"
-    ),
     "category_names": "product_category_name STRING, product_category_name_english STRING",
     "wallet_accounts": (
         "address STRING, avg_val_sent DOUBLE, avg_val_received DOUBLE, total_ether_sent DOUBLE, "

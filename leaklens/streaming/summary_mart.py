@@ -30,11 +30,11 @@ TABLES = {"orders": "shop_orders", "items": "shop_order_items", "reviews": "shop
 
 def _stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None) -> DataFrame:
     schema = schemas.schema(table)
-    reader = spark.readStream.schema(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema) \
-        .option("pathGlobFilter", f"{table}.parquet")
+    path = f"{folder.rstrip('/')}/{table}.parquet"  # a file, or a folder that holds the table's part files
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return loaders.conform(reader.parquet(folder), schema)
+    return loaders.conform(reader.parquet(loaders.stream_pattern(path)), schema)
 
 
 def envelope(streams: dict[str, DataFrame]) -> DataFrame:

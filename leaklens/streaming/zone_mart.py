@@ -19,11 +19,11 @@ from leaklens.streaming import versioned
 def trip_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                 files_per_trigger: int | None = None) -> DataFrame:
     """Raw trips from the Parquet files of ``folder`` (matching ``pattern``), in file order."""
-    reader = spark.readStream.schema(spark.read.parquet(folder.rstrip("/") + "/" + pattern).schema) \
-        .option("pathGlobFilter", pattern)
+    path = f"{folder.rstrip('/')}/{pattern}"  # of files, or of folders that hold a table's part files
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return loaders.conform(reader.parquet(folder), schemas.schema("taxi_trips"))
+    return loaders.conform(reader.parquet(loaders.stream_pattern(path)), schemas.schema("taxi_trips"))
 
 
 def start(spark: SparkSession, raw: DataFrame, table: str, checkpoint: str, first_day: str, last_day: str,

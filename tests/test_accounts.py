@@ -44,9 +44,9 @@ def test_study_laws(spark, root):
     assert study["forest_flag"].sum() <= math.ceil(0.02 * len(study)) + 2
 
 
-def test_lasso_signs(spark, data_root):
-    # Twenty-odd accounts at the smallest scale are too few for the folds to see the relation.
-    terms = {r.term: r.coefficient for r in accounts.lasso_cv(spark, os.path.join(data_root, "sf0.1")).collect()}
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_lasso_signs(spark, data_root, size):
+    terms = {r.term: r.coefficient for r in accounts.lasso_cv(spark, os.path.join(data_root, size)).collect()}
     assert terms["total_ether_received"] > 0.5 and terms["total_ether_balance"] < -0.5
 
 
@@ -81,3 +81,11 @@ def test_approx_summary_within_rank_error(spark, sf001):
             want = math.ceil(q * n)
             ranks = np.flatnonzero(v == got.loc[f, col]) + 1
             assert ranks.size and np.min(np.abs(ranks - want)) <= 0.01 * n + 1, (f, col)
+
+
+def test_constant_feature_has_no_correlation(spark):
+    prepared = spark.createDataFrame([("a", 1.0, 5.0), ("b", 2.0, 5.0), ("c", 4.0, 5.0)], "address string, x double, y double")
+    scores = spark.createDataFrame([("a", 0.1), ("b", 0.2), ("c", 0.4)], "address string, if_score double")
+    found = outliers.score_correlations(prepared, scores, features=["y", "x"]).collect()
+    assert [(r.feature, r.position) for r in found] == [("x", 1), ("y", 2)]
+    assert abs(found[0].r - 1) < 1e-12 and found[1].r is None

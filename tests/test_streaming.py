@@ -79,3 +79,13 @@ def _file_stream(spark, folder, pattern, table):
     reader = spark.readStream.schema(spark.read.parquet(os.path.join(folder, pattern)).schema) \
         .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", 1)
     return loaders.conform(reader.parquet(folder), schemas.schema(table))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    from leaklens.plans import shop, shop_sql
+    for table in ("taxi_trips", "taxi_zones", "shop_orders", "shop_order_items", "shop_reviews"):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        _write_chunks(os.path.join(sf001, f"{table}.parquet"), str(folder), ["part-0.parquet", "part-1.parquet"], 2)
+    assert_same(taxi.taxi_zone_mart_stream(spark, str(tmp_path)), sf001, taxi_sql.ZONE_MART_ROWS)
+    assert_same(shop.shop_summary_stream(spark, str(tmp_path)), sf001, shop_sql.SUMMARY_MART_ROWS)
