@@ -1,13 +1,13 @@
 """Zone flow reports: where drop-offs exceed pickups, zone and route summaries, daily trip KPIs.
 
-All reports read the daily marts, never trip rows, so their inputs are bounded by days x zones
+All reports but the hourly staging plan and the fare quantiles read the daily marts, never trip rows, so their inputs are bounded by days x zones
 (x zones for pairs).  Windows without a partition run only over per-zone rows (at most a few
 hundred), and names are attached after any top-k so the lookup join touches only the kept rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaklens.functions import numeric
@@ -161,3 +161,26 @@ def zone_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[2].cast("decimal(10,2)").alias("fare_p75"),
         )
     )
+
+
+def zone_staging_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zones by pickups in excess of drop-offs, for each hour of weekdays and of weekends.
+
+    Each trip counts at both of its ends, at the time and in the zone of that end.
+    """
+    def end(ts: str, zone: str, pickup: int) -> Column:
+        return F.struct(F.col(ts).alias("ts"), F.col(zone).alias("zone_id"), F.lit(pickup).alias("pickup"))
+
+    ends = trips.select(F.inline(F.array(end("pickup_datetime", "pulocationid", 1),
+                                         end("dropoff_datetime", "dolocationid", 0))))
+    day_type = F.when(F.dayofweek("ts").isin(1, 7), "weekend").otherwise("weekday")
+    cells = (
+        ends.groupBy(day_type.alias("day_type"), F.hour("ts").alias("hour"), "zone_id")
+        .agg(F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs"))
+        .withColumn("shortage", F.col("pickups") - F.col("dropoffs"))
+    )
+    by_shortage = Window.partitionBy("day_type", "hour").orderBy(F.desc("shortage"))
+    names = zones.select(F.col("locationid").alias("zone_id"), F.col("zone").alias("zone_name"), "borough")
+    return cells.withColumn("shortage_rank", F.rank().over(by_shortage)).join(names, "zone_id", "left").select(
+        "day_type", "hour", F.col("zone_id").cast("smallint"), "zone_name", "borough", "pickups", "dropoffs",
+        "shortage", "shortage_rank")

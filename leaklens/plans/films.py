@@ -296,3 +296,25 @@ def film_segment_study(spark: SparkSession, root: str) -> DataFrame:
     return prof.join(top, ["method", "segment"], "left").select(
         "method", F.col("segment").cast("int"), F.col("size").cast("bigint"), "mean_year", "mean_duration", "mean_rating",
         F.transform("_t", lambda s: s["title"]).alias("top_titles"))
+
+
+def weighted_ratings(films: DataFrame) -> DataFrame:
+    """Films with a rating pulled towards the mean of all films, the more so the fewer votes they have."""
+    known = films.dropDuplicates(["film_id"]).where(
+        F.col("rating").isNotNull() & F.col("votes").isNotNull() & F.col("genre").isNotNull())
+    centre = known.agg(F.avg("rating").alias("mean")).crossJoin(
+        ranking.exact_quantile_row(known, "votes", [0.5], ["half"]))
+    votes = F.col("votes")
+    weighted = (votes * F.col("rating") + F.col("half") * F.col("mean")) / F.nullif(votes + F.col("half"), F.lit(0.0))
+    return known.crossJoin(F.broadcast(centre)).select(
+        "film_id", "title", "genre", "rating", "votes", F.coalesce(weighted, F.col("mean")).alias("weighted_rating"))
+
+
+def cold_start_film_picks(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n best films of each genre for viewers without history."""
+    names = F.array_distinct(F.transform(F.split("genre", ","), lambda g: F.btrim(g, F.lit(" "))))
+    listed = weighted_ratings(raw_films(spark, root)).withColumn("genre", F.explode(names)).where("genre <> ''")
+    # Spark keeps only n films of a genre in each partition before it shuffles, so no genre is too large.
+    best = Window.partitionBy("genre").orderBy(F.desc("weighted_rating"), "film_id")
+    return listed.withColumn("pick", F.row_number().over(best)).where(F.col("pick") <= n).select(
+        "genre", "pick", "film_id", "title", "rating", "votes", "weighted_rating")

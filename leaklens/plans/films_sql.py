@@ -50,3 +50,14 @@ SELECT a.film_id AS film_id_a, b.film_id AS film_id_b,
   sqrt((a.z_year - b.z_year) ^ 2 + (a.z_duration - b.z_duration) ^ 2) AS distance
 FROM prepared a JOIN prepared b ON a.film_id < b.film_id
 WHERE sqrt((a.z_year - b.z_year) ^ 2 + (a.z_duration - b.z_duration) ^ 2) <= 0.1"""
+
+COLD_START_FILM_PICKS = """WITH known AS (
+  SELECT DISTINCT film_id, title, rating, votes, genre FROM films
+  WHERE rating IS NOT NULL AND votes IS NOT NULL AND genre IS NOT NULL),
+centre AS (SELECT avg(rating) AS c, median(votes) AS m FROM known),
+rated AS (SELECT known.*, (votes * rating + m * c) / (votes + m) AS weighted_rating FROM known, centre),
+listed AS (SELECT DISTINCT r.* EXCLUDE (genre), trim(g, ' ') AS genre
+           FROM rated r, unnest(string_split(genre, ',')) t(g) WHERE trim(g, ' ') <> '')
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY weighted_rating DESC, film_id) AS INTEGER) AS pick,
+  film_id, title, rating, votes, weighted_rating
+FROM listed QUALIFY pick <= 10"""

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from leaklens import session
 from leaklens.functions import numeric
-from leaklens.operators import cohorts, marts, quality, sellers, shop
+from leaklens.operators import cohorts, journeys, marts, quality, sellers, shop
 from leaklens.plans import refresh, runlog, taxi
 from leaklens.sources import loaders, schemas
 from leaklens.streaming import summary_mart
@@ -217,6 +217,21 @@ def order_daily_kpi(spark: SparkSession, root: str) -> DataFrame:
     return marts.order_daily_kpi(s["orders"], s["order_items"], s["reviews"])
 
 
+def category_leak_funnel(spark: SparkSession, root: str) -> DataFrame:
+    s = staged(spark, root)
+    return journeys.category_leak_funnel(s["orders"], s["order_items"], s["reviews"], s["customers"], s["products"])
+
+
+def first_delivery_retention(spark: SparkSession, root: str) -> DataFrame:
+    s = staged(spark, root)
+    return journeys.first_delivery_retention(s["orders"], s["customers"])
+
+
+def delay_review_curve(spark: SparkSession, root: str) -> DataFrame:
+    s = staged(spark, root)
+    return journeys.delay_review_curve(s["orders"], s["reviews"])
+
+
 # --- daily marts ---------------------------------------------------------------------------------------
 
 def mart_assets(spark: SparkSession, root: str, base: str) -> list[refresh.Asset]:

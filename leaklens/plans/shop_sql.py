@@ -275,3 +275,41 @@ SELECT 'mart_olist_daily_seller' AS asset_name, strftime(days.d, '%Y-%m-%d') AS
 UNION ALL
 SELECT 'mart_olist_daily_summary', strftime(days.d, '%Y-%m-%d'), 'success', CAST(coalesce(mc.n, 0) AS BIGINT)
 FROM days LEFT JOIN mc USING (d)"""
+
+CATEGORY_LEAK_FUNNEL = f"""WITH {STAGED},
+bought AS (SELECT o.order_id, o.order_purchase_ts AS ts, c.customer_unique_id AS person
+           FROM stg_orders o LEFT JOIN stg_customers c USING (customer_id)),
+flags AS (
+  SELECT o.order_id, coalesce(o.is_late, false) AS late, coalesce(o.is_late AND r.is_negative, false) AS bad,
+    b.person IS NOT NULL AND NOT EXISTS (FROM bought n WHERE n.person = b.person AND n.ts > b.ts) AS gone
+  FROM stg_orders o JOIN bought b USING (order_id) LEFT JOIN stg_reviews r USING (order_id) WHERE {_DELIVERED})
+SELECT category_en, count(DISTINCT order_id) AS orders, count(DISTINCT order_id) FILTER (WHERE late) AS late_orders,
+  count(DISTINCT order_id) FILTER (WHERE bad) AS late_negative_orders,
+  count(DISTINCT order_id) FILTER (WHERE bad AND gone) AS lost_orders, CAST(sum(item_total) AS DECIMAL(16,2)) AS gmv,
+  CAST(coalesce(sum(item_total) FILTER (WHERE bad AND gone), 0) AS DECIMAL(16,2)) AS lost_gmv
+FROM stg_items JOIN flags USING (order_id) LEFT JOIN stg_products USING (product_id) GROUP BY category_en"""
+
+FIRST_DELIVERY_RETENTION = f"""WITH {STAGED},
+bought AS (SELECT customer_unique_id AS person, order_id, order_purchase_ts AS ts, is_late,
+             date_trunc('month', order_purchase_ts) AS month
+           FROM stg_orders JOIN stg_customers USING (customer_id)),
+firsts AS (FROM bought QUALIFY row_number() OVER (PARTITION BY person ORDER BY ts, order_id) = 1),
+cells AS (
+  SELECT CASE is_late WHEN true THEN 'late' WHEN false THEN 'on_time' ELSE 'undelivered' END AS first_delivery,
+    CAST(k AS INTEGER) AS months_since_first,
+    EXISTS (FROM bought b WHERE b.person IS NOT DISTINCT FROM f.person
+            AND b.month = f.month + to_months(CAST(k AS INTEGER))) AS active
+  FROM firsts f, range(7) t(k) WHERE f.month + to_months(CAST(k AS INTEGER)) <= (SELECT max(month) FROM bought))
+SELECT first_delivery, months_since_first, count(*) AS people, count(*) FILTER (WHERE active) AS active,
+  CAST({rdiv('count(*) FILTER (WHERE active)', 'count(*)', 4)} AS DECIMAL(10,4)) AS retention_rate
+FROM cells GROUP BY 1, 2"""
+
+DELAY_REVIEW_CURVE = f"""WITH {STAGED},
+r AS (SELECT o.delivery_delay_days AS delay, review_score AS score, is_negative
+      FROM stg_orders o JOIN stg_reviews USING (order_id) WHERE {_DELIVERED}),
+fit AS (SELECT corr(score, delay) AS c, regr_slope(score, delay) AS slope FROM r)
+SELECT delay AS delivery_delay_days, count(*) AS orders,
+  CAST({rdiv('sum(score)', 'count(*)', 2)} AS DECIMAL(3,2)) AS avg_review_score,
+  CAST({rdiv('count(*) FILTER (WHERE is_negative)', 'count(*)', 4)} AS DECIMAL(5,4)) AS negative_rate,
+  any_value(c) AS correlation, any_value(slope) AS score_per_day
+FROM r, fit GROUP BY delay"""

@@ -166,6 +166,10 @@ def daily_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return trends.daily_gap_fill(spark, month_marts(spark, root)[0], MONTH_START, MONTH_LAST)
 
 
+def zone_staging_plan(spark: SparkSession, root: str) -> DataFrame:
+    return flows.zone_staging_plan(valid_trips(spark, root), raw_zones(spark, root))
+
+
 def diagnose_drops(spark: SparkSession, root: str) -> DataFrame:
     return trips.diagnose_drops(raw_trips(spark, root), MONTH_START, MONTH_END)
 

@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 EXACT = [
     ("iqr_trim", films.iqr_trim, films_sql.IQR_TRIM),
     ("numeric_summary", films.numeric_summary, films_sql.NUMERIC_SUMMARY),
+    ("cold_start_film_picks", films.cold_start_film_picks, films_sql.COLD_START_FILM_PICKS),
     ("box_stats", films.box_stats, films_sql.BOX_STATS),
     ("pairwise_distances", films.pairwise_distances, films_sql.PAIRWISE_DISTANCES),
 ]

@@ -22,6 +22,9 @@ CASES = [
     ("state_summary", shop.state_summary, shop_sql.STATE_SUMMARY),
     ("cohort_retention_report", shop.cohort_retention_report, shop_sql.COHORT_RETENTION_REPORT),
     ("cohort_matrix", shop.cohort_matrix, shop_sql.COHORT_MATRIX),
+    ("category_leak_funnel", shop.category_leak_funnel, shop_sql.CATEGORY_LEAK_FUNNEL),
+    ("first_delivery_retention", shop.first_delivery_retention, shop_sql.FIRST_DELIVERY_RETENTION),
+    ("delay_review_curve", shop.delay_review_curve, shop_sql.DELAY_REVIEW_CURVE),
     ("order_daily_kpi", shop.order_daily_kpi, shop_sql.ORDER_DAILY_KPI),
     ("shop_summary_mart_refresh", shop.shop_summary_mart_refresh, shop_sql.SUMMARY_MART_ROWS),
     ("shop_seller_mart_refresh", shop.shop_seller_mart_refresh, shop_sql.SELLER_MART_ROWS),

@@ -22,6 +22,7 @@ CASES = [
     ("top_routes", taxi.top_routes, taxi_sql.TOP_ROUTES),
     ("zone_dimension", taxi.zone_dimension, taxi_sql.ZONE_DIMENSION),
     ("daily_trend", taxi.daily_trend, taxi_sql.DAILY_TREND),
+    ("zone_staging_plan", taxi.zone_staging_plan, taxi_sql.ZONE_STAGING_PLAN),
     ("daily_gap_fill", taxi.daily_gap_fill, taxi_sql.DAILY_GAP_FILL),
 ]
 
