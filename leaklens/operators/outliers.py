@@ -170,9 +170,8 @@ def score_correlations(prepared: DataFrame, scores: DataFrame, id_col: str = "ad
 
 def score_curve(scores: DataFrame, id_col: str = "address", score: str = "if_score") -> DataFrame:
     """Ascending score order with successive differences and the first largest jump marked."""
-    ranked = ranking.positions(scores.select(id_col, score), [score, id_col], name="idx")
-    prev = ranked.select((F.col("idx") + 1).alias("idx"), F.col(score).alias("_prev"))
-    d = ranked.join(prev, "idx", "left").withColumn("diff", F.col(score) - F.col("_prev"))
+    ranked = ranking.positions(scores.select(id_col, score), [score, id_col], name="idx", previous_name="_prev")
+    d = ranked.withColumn("diff", F.col(score) - F.col("_prev"))
     top = d.where(F.col("diff").isNotNull()).agg(
         F.max(F.struct(F.col("diff"), -F.col("idx"))).alias("_m")).select((-F.col("_m.col2")).alias("_best"))
     return d.crossJoin(F.broadcast(top)).select(

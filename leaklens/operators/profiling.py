@@ -62,7 +62,8 @@ def histogram(df: DataFrame, value: str, bins: int = 50, group: str | None = Non
     nb = F.when(F.col("_hi") > F.col("_lo"), F.lit(bins)).otherwise(F.lit(1))
     width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / bins).otherwise(F.lit(0.0))
     rng = rng.where(F.col("_n") > 0).withColumn("_nb", nb).withColumn("_w", width)
-    binned = clean.join(rng, g).select(g, F.when(
+    # A row per group, and groups are few.
+    binned = clean.join(F.broadcast(rng), g).select(g, F.when(
         F.col("_w") > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.col("_nb")))
         .otherwise(F.lit(1)).cast("int").alias("bin"))
     counts = binned.groupBy(g, "bin").agg(F.count(F.lit(1)).alias("count"))
@@ -105,25 +106,11 @@ def box_stats(long: DataFrame, group: str = "feature", value: str = "value") ->
     at the most extreme values within 1.5 hinge spreads, and the count of values outside them."""
     v = F.col(value)
     clean = long.where(v.isNotNull() & ~F.isnan(v)).select(group, v.cast("double").alias("_v"))
-    ranked = ranking.positions(clean, ["_v"], group, name="_pos", size_name="_n")
-    sizes = ranked.groupBy(group).agg(F.first("_n").alias("n"))
-    half = F.ceil(F.col("n") / 2)
-
-    def mid(first: Column, count: Column):
-        return first + F.floor((count - 1) / 2), first + F.ceil((count - 1) / 2)
-
-    specs = {"median": mid(F.lit(1), F.col("n")), "lower_hinge": mid(F.lit(1), half),
-             "upper_hinge": mid(F.col("n") - half + 1, half)}
-    targets = sizes.select(group, F.explode(F.array(*[
-        F.struct(F.lit(k).alias("_stat"), lo.cast("bigint").alias("_lo"), hi.cast("bigint").alias("_hi"))
-        for k, (lo, hi) in specs.items()])).alias("t")).select(group, "t.*")
-    wanted = targets.select(group, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    picked = ranked.join(wanted, [group, "_pos"]).select(group, "_pos", "_v")
-    vals = (targets.join(picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_a"), [group, "_lo"])
-            .join(picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_b"), [group, "_hi"])
-            .groupBy(group).agg(*[F.max(F.when(F.col("_stat") == k, (F.col("_a") + F.col("_b")) / 2)).alias(k)
-                                  for k in specs]))
-    fences = sizes.join(vals, group).withColumn("_spread", F.col("upper_hinge") - F.col("lower_hinge")) \
+    n = F.col("n")
+    half = F.ceil(n / 2)
+    hinges = ranking.order_statistics(clean, "_v", {
+        "median": (n + 1) / 2, "lower_hinge": (half + 1) / 2, "upper_hinge": n - (half - 1) / 2}, group)
+    fences = hinges.withColumn("_spread", F.col("upper_hinge") - F.col("lower_hinge")) \
         .withColumn("_lf", F.col("lower_hinge") - 1.5 * F.col("_spread")) \
         .withColumn("_uf", F.col("upper_hinge") + 1.5 * F.col("_spread"))
     x = F.col("_v")
@@ -131,6 +118,6 @@ def box_stats(long: DataFrame, group: str = "feature", value: str = "value") ->
     whiskers = clean.join(F.broadcast(fences.select(group, "_lf", "_uf")), group).groupBy(group).agg(
         F.min(F.when(inside, x)).alias("whisker_lo"), F.max(F.when(inside, x)).alias("whisker_hi"),
         F.count(F.when(~inside, 1)).alias("n_outliers"))
-    return fences.join(whiskers, group).select(
+    return F.broadcast(fences).join(whiskers, group).select(
         group, F.col("n").cast("bigint"), "lower_hinge", "median", "upper_hinge", "whisker_lo", "whisker_hi",
         F.col("n_outliers").cast("bigint"))
