@@ -19,7 +19,7 @@ from leaklens import session
 from leaklens.functions import numeric
 from leaklens.operators import cohorts, journeys, marts, quality, sellers, shop
 from leaklens.plans import refresh, runlog, taxi
-from leaklens.sources import loaders, schemas
+from leaklens.sources import csv_files, loaders, schemas
 from leaklens.streaming import summary_mart
 
 log = logging.getLogger(__name__)
@@ -106,6 +106,12 @@ def shop_raw_load(spark: SparkSession, root: str) -> DataFrame:
     return land_raw(spark, root, session.work_path(spark, "shop_raw"), mode="overwrite")
 
 
+def shop_csv_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Land the marketplace files and the zone lookup from CSV below ``location``; rows and NULLs per table."""
+    files = loaders.read_table(spark, root, "csv_exports", conformed=False)
+    return csv_files.land(spark, files, location or session.work_path(spark, "shop_csv"))
+
+
 def write_staging(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Overwrite the seven staging tables, orders first (stamped), then read them back."""
     frames = staged(spark, root)
