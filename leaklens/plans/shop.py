@@ -3,13 +3,15 @@
 Every job takes the Spark session and the folder holding the ``shop_*`` tables.  Staging is lazy:
 ``staged`` returns the seven cleaned frames (orders first; items, payments and reviews keep only
 surviving orders) and each report is one plan over them, so Catalyst prunes every scan to the
-columns the report needs.  Jobs that persist tables write under the session's shared folder.
+columns the report needs.  Jobs that persist tables write below ``location``, or under the
+session's shared folder if none is named.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from leaklens import session
 from leaklens.functions import numeric
-from leaklens.operators import cohorts, journeys, marts, quality, sellers, shop
+from leaklens.operators import cohorts, flows, journeys, marts, quality, sellers, shop
 from leaklens.plans import refresh, runlog, taxi
 from leaklens.sources import csv_files, loaders, schemas
 from leaklens.streaming import summary_mart
@@ -97,13 +99,14 @@ def land_raw(spark: SparkSession, root: str, target: str, mode: str = "overwrite
             if "PATH_NOT_FOUND" in str(exc):
                 continue
             raise
-        loaders.write_table(df, f"{target}/{name}", mode=mode, stamp="loaded_at")
-        counts.append((name, spark.read.parquet(f"{target}/{name}").count()))
+        path = f"{target}/{name}.parquet"
+        loaders.write_table(df, path, mode=mode, stamp="loaded_at")
+        counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "tbl string, rows_n bigint")
 
 
-def shop_raw_load(spark: SparkSession, root: str) -> DataFrame:
-    return land_raw(spark, root, session.work_path(spark, "shop_raw"), mode="overwrite")
+def shop_raw_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return land_raw(spark, root, location or session.work_path(spark, "shop_raw"), mode="overwrite")
 
 
 def shop_csv_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -139,8 +142,8 @@ def reconcile(raw_counts: dict[str, DataFrame], staged_tables: dict[str, DataFra
     )
 
 
-def shop_staging_build(spark: SparkSession, root: str) -> DataFrame:
-    tables = write_staging(spark, root, session.work_path(spark, "shop_staging"))
+def shop_staging_build(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    tables = write_staging(spark, root, location or session.work_path(spark, "shop_staging"))
     return reconcile({tbl: raw(spark, root, RAW_OF[tbl]) for tbl in STAGED_TABLES}, tables)
 
 
@@ -167,8 +170,8 @@ def run_checks(spark: SparkSession, root: str, results_path: str) -> DataFrame:
     return results
 
 
-def staging_quality_run(spark: SparkSession, root: str) -> DataFrame:
-    results_path = session.work_path(spark, "dq_results")
+def staging_quality_run(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    results_path = location or session.work_path(spark, "dq_results")
     run_checks(spark, root, results_path)
     return spark.read.parquet(results_path).drop("checked_at")
 
@@ -181,8 +184,8 @@ def recent_results(spark: SparkSession, results_path: str, as_of=None, minutes:
                      & (F.col("checked_at") >= now - F.expr(f"INTERVAL {int(minutes)} MINUTES")))
 
 
-def dq_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    results_path = session.work_path(spark, "dq_results")
+def dq_report(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
+    results_path = location or session.work_path(spark, "dq_results")
     run_checks(spark, root, results_path)
     return quality.quality_report(recent_results(spark, results_path, as_of))
 
@@ -267,30 +270,30 @@ def _mart_columns(asset: refresh.Asset, spark: SparkSession) -> list[str]:
     return [asset.partition_col, *rest]
 
 
-def _refresh_one(spark: SparkSession, root: str, which: int) -> DataFrame:
-    base = session.work_path(spark, "shop_marts")
+def _refresh_one(spark: SparkSession, root: str, which: int, location: str | None = None) -> DataFrame:
+    base = location or session.work_path(spark, "shop_marts")
     asset = mart_assets(spark, root, base)[which]
     refresh.refresh_partitions(spark, asset, refresh.day_range(MART_START, MART_END), f"{base}/run_log")
     return spark.read.parquet(asset.path).select(*_mart_columns(asset, spark))
 
 
-def shop_seller_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_one(spark, root, 0)
+def shop_seller_mart_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return _refresh_one(spark, root, 0, location)
 
 
-def shop_summary_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_one(spark, root, 1)
+def shop_summary_mart_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return _refresh_one(spark, root, 1, location)
 
 
 def shop_mart_backfill_resume(spark: SparkSession, root: str, stop_after_chunks: int = 2,
-                              chunk_days: int = 120) -> DataFrame:
+                              chunk_days: int = 120, location: str | None = None) -> DataFrame:
     """Backfill both marts in chunks, stop part-way, then resume from the run log."""
-    base = session.work_path(spark, "shop_backfill")
+    base = location or session.work_path(spark, "shop_backfill")
     assets = mart_assets(spark, root, base)
     days = refresh.day_range(MART_START, MART_END)
-    log = f"{base}/run_log"
-    refresh.backfill(spark, assets, days, log, chunk_days=chunk_days, max_chunks=stop_after_chunks)
-    status = refresh.backfill(spark, assets, days, log, chunk_days=chunk_days)
+    run_log = f"{base}/run_log"
+    refresh.backfill(spark, assets, days, run_log, chunk_days=chunk_days, max_chunks=stop_after_chunks)
+    status = refresh.backfill(spark, assets, days, run_log, chunk_days=chunk_days)
     return status.select("asset_name", "partition_key", "final_status", F.col("rows_written").cast("bigint"))
 
 
@@ -298,10 +301,11 @@ def shop_mart_backfill_resume(spark: SparkSession, root: str, stop_after_chunks:
 
 def dashboard_reports(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
     """The eight dashboard reports by file name, each built only when its file is written."""
+    trips = cache(lambda: taxi.month_marts(spark, root))  # one scan of the trips for three reports
     return {
-        "taxi_zone_summary": lambda: taxi.zone_summary(spark, root),
-        "taxi_daily_kpi": lambda: taxi.trip_daily_kpi(spark, root),
-        "taxi_top_routes": lambda: taxi.top_routes(spark, root, 100),
+        "taxi_zone_summary": lambda: flows.zone_summary(*trips(), taxi.raw_zones(spark, root)),
+        "taxi_daily_kpi": lambda: flows.trip_daily_kpi(trips()[0]),
+        "taxi_top_routes": lambda: flows.top_routes(trips()[1], taxi.raw_zones(spark, root), 100),
         "taxi_zone_lookup": lambda: taxi.zone_dimension(spark, root),
         "olist_seller_leak": lambda: seller_leak_report(spark, root, n=100, rank_on_rounded=True),
         "olist_daily_kpi": lambda: order_daily_kpi(spark, root),
@@ -324,12 +328,13 @@ def export_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFram
     return spark.createDataFrame(status, "report_name string, rows_written bigint, ok boolean")
 
 
-def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
-    return export_reports(spark, dashboard_reports(spark, root), session.work_path(spark, "dashboard"))
+def dashboard_export(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return export_reports(spark, dashboard_reports(spark, root), location or session.work_path(spark, "dashboard"))
 
 
-def shop_summary_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+def shop_summary_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                        location: str | None = None) -> DataFrame:
     """Maintain the daily summary from orders, items and reviews read as streams; return the mart."""
-    base = session.work_path(spark, "summary_stream")
+    base = location or session.work_path(spark, "summary_stream")
     summary_mart.run(spark, summary_mart.sources(spark, root, files_per_trigger), base, MART_START, MART_END)
     return summary_mart.read_mart(spark, base)

@@ -2,11 +2,13 @@
 
 Every job takes the Spark session and the folder holding ``taxi_trips.parquet`` and
 ``taxi_zones.parquet``.  Reports are lazy plans over the marts; jobs that persist tables write
-under the session's shared checkpoint folder.
+below ``location``, or under the session's shared checkpoint folder if none is named.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from leaklens.plans import refresh, runlog
 from leaklens.sources import loaders, schemas
 from leaklens.streaming import zone_mart
 
+log = logging.getLogger(__name__)
+
 MONTH_START, MONTH_END, MONTH_LAST = "2024-01-01", "2024-02-01", "2024-01-31"
 
 ZONE_MART_COLUMNS = [
@@ -57,16 +61,18 @@ def land_raw(spark: SparkSession, root: str, target: str, mode: str = "overwrite
     counts = []
     for name in ("taxi_trips", "taxi_zones"):
         df = loaders.load_parquet_conformed(spark, f"{root.rstrip('/')}/{name}.parquet", schemas.schema(name))
-        loaders.write_table(df, f"{target}/{name}", mode=mode)
-        counts.append((name, spark.read.parquet(f"{target}/{name}").count()))
+        path = f"{target}/{name}.parquet"
+        loaders.write_table(df, path, mode=mode)
+        counts.append((name, spark.read.parquet(path).count()))
+        log.info("%s: %d rows loaded", *counts[-1])
     return spark.createDataFrame(counts, "tbl string, rows_n bigint")
 
 
-def taxi_raw_load(spark: SparkSession, root: str) -> DataFrame:
+def taxi_raw_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Land the raw tables and return the landed trip rows, unchanged, in declared column order."""
-    target = session.work_path(spark, "taxi_raw")
+    target = location or session.work_path(spark, "taxi_raw")
     land_raw(spark, root, target, mode="overwrite")
-    return spark.read.parquet(f"{target}/taxi_trips")
+    return spark.read.parquet(f"{target}/taxi_trips.parquet")
 
 
 def stage_trips(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -81,10 +87,10 @@ def stage_trips(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     )
 
 
-def taxi_staging_build(spark: SparkSession, root: str) -> DataFrame:
+def taxi_staging_build(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Write the staging trip table and return its rows (without the load stamp)."""
-    target = session.work_path(spark, "stg_trips")
-    stage_trips(spark, raw_trips(spark, root), target)
+    target = location or session.work_path(spark, "stg_trips")
+    log.info("trips staged: %s", stage_trips(spark, raw_trips(spark, root), target).first().asDict())
     return spark.read.parquet(target).drop("loaded_at")
 
 
@@ -103,29 +109,31 @@ def mart_assets(spark: SparkSession, root: str, base: str) -> list[refresh.Asset
     ]
 
 
-def _refresh_one(spark: SparkSession, root: str, which: int, columns: list[str]) -> DataFrame:
-    base = session.work_path(spark, "taxi_marts")
+def _refresh_one(spark: SparkSession, root: str, which: int, columns: list[str],
+                 location: str | None = None) -> DataFrame:
+    base = location or session.work_path(spark, "taxi_marts")
     asset = mart_assets(spark, root, base)[which]
     refresh.refresh_partitions(spark, asset, refresh.day_range(MONTH_START, MONTH_LAST), f"{base}/run_log")
     return spark.read.parquet(asset.path).select(*columns)
 
 
-def taxi_zone_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_one(spark, root, 0, ZONE_MART_COLUMNS)
+def taxi_zone_mart_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return _refresh_one(spark, root, 0, ZONE_MART_COLUMNS, location)
 
 
-def taxi_zone_pair_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_one(spark, root, 1, PAIR_MART_COLUMNS)
+def taxi_zone_pair_mart_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return _refresh_one(spark, root, 1, PAIR_MART_COLUMNS, location)
 
 
-def taxi_mart_backfill_resume(spark: SparkSession, root: str, stop_after_chunks: int = 2) -> DataFrame:
+def taxi_mart_backfill_resume(spark: SparkSession, root: str, stop_after_chunks: int = 2,
+                              location: str | None = None) -> DataFrame:
     """Backfill both marts in weekly chunks, stop part-way, then resume from the run log."""
-    base = session.work_path(spark, "taxi_backfill")
+    base = location or session.work_path(spark, "taxi_backfill")
     assets = mart_assets(spark, root, base)
     days = refresh.day_range(MONTH_START, MONTH_LAST)
-    log = f"{base}/run_log"
-    refresh.backfill(spark, assets, days, log, chunk_days=7, max_chunks=stop_after_chunks)
-    status = refresh.backfill(spark, assets, days, log, chunk_days=7)
+    run_log = f"{base}/run_log"
+    refresh.backfill(spark, assets, days, run_log, chunk_days=7, max_chunks=stop_after_chunks)
+    status = refresh.backfill(spark, assets, days, run_log, chunk_days=7)
     return status.select("asset_name", "partition_key", "final_status", F.col("rows_written").cast("bigint"))
 
 
@@ -182,9 +190,10 @@ def approx_zone_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return flows.zone_fare_quantiles(valid_trips(spark, root))
 
 
-def taxi_zone_mart_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+def taxi_zone_mart_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                          location: str | None = None) -> DataFrame:
     """Maintain the daily zone mart from the trip files read as a stream; return the mart it holds."""
-    base = session.work_path(spark, "zone_mart_stream")
+    base = location or session.work_path(spark, "zone_mart_stream")
     raw = zone_mart.trip_stream(spark, root, "taxi_trips.parquet", files_per_trigger)
     zone_mart.run(spark, raw, f"{base}/mart", f"{base}/checkpoint", MONTH_START, MONTH_LAST, MONTH_END)
     return zone_mart.read_mart(spark, f"{base}/mart")

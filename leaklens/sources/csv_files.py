@@ -85,9 +85,10 @@ def land(spark: SparkSession, files: DataFrame, target: str, mode: str = "overwr
         fields = schemas.schema(name).fields
         typed = text.where(F.col("tbl") == name).select(
             *[F.col("fields")[i].try_cast(field.dataType).alias(field.name) for i, field in enumerate(fields)])
-        loaders.write_table(typed, f"{target}/{name}", mode=mode)
+        path = f"{target}/{name}.parquet"
+        loaders.write_table(typed, path, mode=mode)
         nulls = sum(F.count_if(F.col(field.name).isNull()) for field in fields)
-        counts.append(spark.read.schema(schemas.schema(name)).parquet(f"{target}/{name}").agg(
+        counts.append(spark.read.schema(schemas.schema(name)).parquet(path).agg(
             F.lit(name).alias("tbl"), F.count(F.lit(1)).alias("rows_n"), nulls.alias("null_cells")))
     if not counts:
         return spark.createDataFrame([], "tbl string, rows_n bigint, null_cells bigint")

@@ -34,12 +34,12 @@ def counted(df):
 def test_fields_and_counts(spark, files, tmp_path):
     counts = counted(csv_files.land(spark, files, str(tmp_path)))
     assert counts == {"shop_reviews": (3, 3 * 2 + 3), "shop_geolocation": (2, 2 * 3), "shop_sellers": (0, 0)}
-    first, second, third = spark.read.parquet(str(tmp_path / "shop_reviews")).orderBy("order_id").collect()
+    first, second, third = spark.read.parquet(str(tmp_path / "shop_reviews.parquet")).orderBy("order_id").collect()
     assert first.review_comment_message == 'good, "very" good\r\nindeed \\'
     assert (first.review_score, first.review_creation_date) == (5, dt.datetime(2018, 1, 2))
     assert (second.review_score, second.review_comment_message, second.review_creation_date) == (None, None, None)
     assert third.review_comment_message == " NA "
-    place = spark.read.parquet(str(tmp_path / "shop_geolocation")).first()
+    place = spark.read.parquet(str(tmp_path / "shop_geolocation.parquet")).first()
     assert (place.geolocation_lat, place.geolocation_zip_code_prefix) == (Decimal("-23.54500001"), "01037")
 
 
