@@ -103,6 +103,11 @@ def entropy(p: Column) -> Column:
     return -_sum(F.transform(p, lambda v: v * F.log(F.greatest(v, _lit(EPS)))))
 
 
+def row_entropy(p: np.ndarray) -> np.ndarray:
+    """Entropy over the last axis, as ``entropy`` computes it for a column."""
+    return -(p * np.log(np.maximum(p, EPS))).sum(axis=-1)
+
+
 def softmax_predict(logits: DataFrame) -> DataFrame:
     probs = pinned(logits, "probs", softmax(F.col("logits")))
     return probs.select(

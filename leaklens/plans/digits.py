@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leaklens import session
 from leaklens.functions import ranking
-from leaklens.operators import profiling, training, uncertainty
+from leaklens.operators import ensembles, profiling, training, uncertainty
 from leaklens.sources import loaders
 
 TABLE = "embeddings"
@@ -78,11 +78,15 @@ def sample_correct(spark: SparkSession, root: str) -> DataFrame:
     return uncertainty.sample_correct(ensemble_uncertainty(spark, root), 5, 2000, SEED)
 
 
+def with_validation(imgs: DataFrame, key: str, val_frac: float = 0.1, seed: int = SEED) -> DataFrame:
+    """Adds ``is_val``, true for exactly floor(val_frac x n) rows: the first in a seeded hash order of ``key``."""
+    order = imgs.select(key, uncertainty.shuffled(None, seed, key).alias("_key"))
+    ranked = ranking.positions(order, ["_key", key], name="_pos", size_name="_n")
+    return imgs.join(ranked.select(key, (F.col("_pos") <= F.floor(F.col("_n") * val_frac)).alias("is_val")), key)
+
+
 def train_val_split(spark: SparkSession, root: str, val_frac: float = 0.1, seed: int = SEED) -> DataFrame:
-    """Exactly floor(val_frac x n) validation rows, the first in a seeded hash order of sample ids."""
-    imgs = images(spark, root).select("sample_id", uncertainty.shuffled(None, seed).alias("_key"))
-    ranked = ranking.positions(imgs, ["_key", "sample_id"], name="_pos", size_name="_n")
-    return ranked.select("sample_id", (F.col("_pos") <= F.floor(F.col("_n") * val_frac)).alias("is_val"))
+    return with_validation(images(spark, root).select("sample_id"), "sample_id", val_frac, seed)
 
 
 def perturb_noise(spark: SparkSession, root: str) -> DataFrame:
@@ -114,17 +118,9 @@ def split_images(spark: SparkSession, root: str) -> DataFrame:
     return images(spark, root).join(train_val_split(spark, root), "sample_id")
 
 
-def save_models(spark: SparkSession, runs: list, name: str) -> str:
-    """Write the best-epoch parameters of each run (one row per member) and return the folder."""
-    path = session.work_path(spark, name)
-    spark.createDataFrame([(i, r.seed, r.best_epoch, r.best_theta.tolist()) for i, r in enumerate(runs)],
-                          "member int, seed int, best_epoch int, theta array<double>").write.parquet(path)
-    return path
-
-
-def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
+def fit_classifier(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     runs = training.train(split_images(spark, root), [BASELINE_SEED])
-    save_models(spark, runs, "baseline_model")
+    ensembles.store(spark, runs, location or session.work_path(spark, "baseline_model"))
     return training.history_frame(spark, runs, with_member=False)
 
 
@@ -132,15 +128,15 @@ def _ensemble_runs(spark: SparkSession, root: str) -> list:
     return training.train(split_images(spark, root), ENSEMBLE_SEEDS)
 
 
-def fit_ensemble(spark: SparkSession, root: str) -> DataFrame:
+def fit_ensemble(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     runs = _ensemble_runs(spark, root)
-    save_models(spark, runs, "ensemble_models")
+    ensembles.store(spark, runs, location or session.work_path(spark, "ensemble_models"))
     return training.history_frame(spark, runs, with_member=True)
 
 
-def fit_evidential(spark: SparkSession, root: str) -> DataFrame:
+def fit_evidential(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     runs = training.train(split_images(spark, root), [BASELINE_SEED], objective="evidential", clip=5.0)
-    save_models(spark, runs, "evidential_model")
+    ensembles.store(spark, runs, location or session.work_path(spark, "evidential_model"))
     return training.history_frame(spark, runs, with_member=False)
 
 
@@ -219,3 +215,13 @@ def robustness_sweep(imgs: DataFrame, runs: list, seed: int = SEED) -> DataFrame
     for p in parts[1:]:
         probs = probs.unionByName(p)
     return uncertainty.ensemble_summary(probs, keys).select(*keys, "pred", "confidence", "entropy", "mi", "prob_var")
+
+
+def digit_ensemble_scoring(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Train an ensemble on the labelled digits, store it below ``location``, and score the test digits with it."""
+    path = location or session.work_path(spark, "digit_ensemble")
+    digits = ensembles.normalized(loaders.read_table(spark, root, "digit_images", conformed=False))
+    labelled = digits.where((F.col("subset") == "train") & F.col("label").isNotNull())
+    rows = with_validation(labelled.select("image_id", "pixels", "label"), "image_id")
+    ensembles.store(spark, training.train(rows, ENSEMBLE_SEEDS, features=784), path)
+    return ensembles.score(digits.where("subset = 'test'").select("image_id", "label", "pixels"), ensembles.load(spark, path))
