@@ -3,20 +3,25 @@
 k-means runs every start (and every k) at once: each Lloyd iteration is ONE distributed pass in
 which ``mapInPandas`` assigns each row to its nearest centroid under every configuration and emits
 per-partition sums, reduced by a small ``groupBy``.  Only centroids (starts x k x dims numbers) travel
-between driver and executors.  Each start is seeded by k-means++ and run to convergence on a bounded
-hash sample first (the whole table when it is small), so the distributed passes only refine.
+between driver and executors.  Each start is seeded by k-means++ and run to convergence on a summary of
+all points first, so the distributed passes only refine.
 
 Mixtures use MLlib's distributed EM (``GaussianMixture``, full covariance).
 
-Agglomerative linkage is quadratic by nature, so it runs on a bounded summary: the distinct points
-with their multiplicities (exact whenever the distinct count is within the bound, because identical
-points merge first at height zero), or grid-cell means when the distinct points exceed it.
+Agglomerative linkage is quadratic by nature, so it runs on the same summary.
+
+The summary is the finest grid that has at most ``SUMMARY_CELLS`` cells with points in them, each cell with
+its mean point and its number of points.  While there are fewer distinct points than that, each has a cell
+of its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -26,24 +31,52 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 5_000
-LINKAGE_BOUND = 3_000
-
-
-def _unit(*cols: Column) -> Column:
-    return F.shiftright(F.xxhash64(*cols), 11).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
-
-
-def _sample(points: DataFrame, id_col: str, dims: list[str], seed: int, n: int) -> np.ndarray:
-    frac = min(1.0, SAMPLE_ROWS / max(n, 1))
-    pdf = points.where(_unit(F.lit(seed), F.col(id_col).cast("string")) < frac).select(*dims).toPandas()
-    return pdf.to_numpy(dtype="float64")
+from leaklens import session
+
+#: Most cells of a summary, and how often the range of each dimension may be halved to make them.
+SUMMARY_CELLS, HALVINGS = 3_000, 24
+
+
+@dataclass
+class Summary:
+    """Mean points and weights of grid cells, and the columns that give the cell of any point."""
+
+    cells: pd.DataFrame
+    keys: dict[str, Column]
+    exact: bool
+
+
+def summarize(points: DataFrame, dims: list[str], most: int = SUMMARY_CELLS) -> Summary:
+    """Summarise all points by the finest nested grid with at most ``most`` occupied cells."""
+    ends = points.agg(*[f(d).alias(f"{n}_{d}") for d in dims for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    keys = {}
+    for d in dims:
+        lo, hi = ends[f"lo_{d}"], ends[f"hi_{d}"]
+        share = (F.col(d) - F.lit(lo)) / F.lit((hi - lo) or 1.0) if lo is not None else F.lit(0.0)
+        keys[f"_cell_{d}"] = F.floor(share * (2**HALVINGS - 1)).cast("bigint")
+    fine = session.materialize(points.select(*dims, *[c.alias(k) for k, c in keys.items()]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("w"), *[f(d).alias(f"{n}_{d}") for d in dims
+                                        for n, f in (("sum", F.sum), ("lo", F.min), ("hi", F.max))]))
+    # Coarser grids hold no more cells than finer ones, so the finest that fits is found by halving.
+    low, high = 0, HALVINGS
+    while low < high:
+        middle = (low + high) // 2
+        if fine.select(*[F.shiftright(k, middle) for k in keys]).distinct().count() <= most:
+            high = middle
+        else:
+            low = middle + 1
+    cells = fine.groupBy(*[F.shiftright(k, low).alias(k) for k in keys]).agg(
+        F.sum("w").alias("w"), *[(F.sum(f"sum_{d}") / F.sum("w")).alias(d) for d in dims],
+        F.every(reduce(and_, [F.col(f"lo_{d}") == F.col(f"hi_{d}") for d in dims])).alias("_one"),
+        F.count(F.lit(1)).alias("_parts")).orderBy(*keys).toPandas()
+    exact = bool((cells["_one"] & (cells["_parts"] == 1)).all())
+    return Summary(cells, {k: F.shiftright(c, low) for k, c in keys.items()}, exact)
 
 
-def _plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centres = [x[rng.integers(len(x))]]
+def _plus_plus(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    centres = [x[rng.choice(len(x), p=w / w.sum())]]
     for _ in range(1, k):
-        d2 = np.min(((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1), axis=1)
+        d2 = w * np.min(((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1), axis=1)
         total = d2.sum()
         centres.append(x[rng.choice(len(x), p=d2 / total)] if total > 0 else x[rng.integers(len(x))])
     return np.array(centres)
@@ -55,16 +88,15 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return j, d2[np.arange(len(x)), j]
 
 
-def _local_lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Lloyd iterations on the in-memory sample (an empty cluster keeps its centre)."""
+def _local_lloyd(x: np.ndarray, w: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Lloyd iterations on the weighted points of a summary (an empty cluster keeps its centre)."""
     c = centres.copy()
     for _ in range(max_iter):
         j, _ = _nearest(x, c)
         new = c.copy()
         for k in range(len(c)):
-            members = x[j == k]
-            if len(members):
-                new[k] = members.mean(axis=0)
+            if (j == k).any():
+                new[k] = np.average(x[j == k], axis=0, weights=w[j == k])
         if np.array_equal(new, c):
             break
         c = new
@@ -77,15 +109,14 @@ def kmeans_multi(points: DataFrame, id_col: str, dims: list[str], ks: list[int],
     pts = points.select(id_col, *[F.col(d).cast("double").alias(d) for d in dims]).where(
         F.greatest(*[F.col(d).isNull() for d in dims]) == F.lit(False))
     pts = pts.persist()
-    n = pts.count()
-    sample = _sample(pts, id_col, dims, seed, n)
+    summary = summarize(pts, dims)
+    x, w = summary.cells[dims].to_numpy(dtype="float64"), summary.cells["w"].to_numpy(dtype="float64")
     configs = []
     for k in ks:
         for s in range(starts):
             rng = np.random.default_rng([seed, k, s])
-            kk = min(k, len(sample))
-            # Converged on the bounded sample first; the distributed passes below then only refine.
-            configs.append((k, _local_lloyd(sample, _plus_plus(sample, kk, rng))))
+            # Converged on the summary first; the distributed passes below then only refine.
+            configs.append((k, _local_lloyd(x, w, _plus_plus(x, w, min(k, len(x)), rng))))
     sc = points.sparkSession.sparkContext
     active = list(range(len(configs)))
     cost = [math.inf] * len(configs)
@@ -187,22 +218,7 @@ def single_gaussian_loglik(points: DataFrame, dims: list[str]) -> tuple[float, i
     return -0.5 * n * (2 * math.log(2 * math.pi) + math.log(det) + 2), n
 
 
-# --- agglomerative linkage on a bounded summary -------------------------------------------------------
-
-def point_summary(points: DataFrame, dims: list[str], bound: int = LINKAGE_BOUND) -> tuple[pd.DataFrame, bool]:
-    """Distinct points with counts when within ``bound``, else grid-cell means; flag says exact."""
-    distinct = points.groupBy(*dims).agg(F.count(F.lit(1)).alias("w"))
-    few = distinct.limit(bound + 1).count() <= bound
-    if few:
-        return distinct.toPandas(), True
-    side = math.ceil(math.sqrt(bound))
-    ranges = points.agg(*[F.min(d).alias(f"lo_{d}") for d in dims], *[F.max(d).alias(f"hi_{d}") for d in dims]).first()
-    cells = [F.floor((F.col(d) - ranges[f"lo_{d}"]) / max((ranges[f"hi_{d}"] - ranges[f"lo_{d}"]) / side, 1e-12))
-             .alias(f"cell_{d}") for d in dims]
-    grid = points.select(*dims, *cells).groupBy(*[f"cell_{d}" for d in dims]).agg(
-        *[F.avg(d).alias(d) for d in dims], F.count(F.lit(1)).alias("w"))
-    return grid.select(*dims, "w").toPandas(), False
-
+# --- agglomerative linkage of a summary ---------------------------------------------------------------
 
 def linkage(x: np.ndarray, w: np.ndarray, method: str) -> list[tuple[int, int, float, int]]:
     """Merge steps (a, b, height, size) with SciPy-style ids: points 0..m-1, merges m, m+1, ..."""

@@ -186,23 +186,18 @@ def gmm_select(spark: SparkSession, root: str, max_k: int = 9) -> DataFrame:
 
 
 def hierarchical_labels(points: DataFrame, clusters: int = 3) -> DataFrame:
-    summary, exact = segments.point_summary(points, DIMS)
-    if not exact:
-        log.info("complete linkage on %d grid cells instead of distinct points", len(summary))
-    x = summary[DIMS].to_numpy(dtype="float64")
-    steps = segments.linkage(x, summary["w"].to_numpy(), "complete")
-    groups = segments.cut(steps, len(x), clusters)
-    w = summary["w"].to_numpy(dtype="float64")
+    """Complete linkage of the points' summary, cut into ``clusters``; a point has the segment of its cell."""
+    summary = segments.summarize(points, DIMS)
+    x, w = summary.cells[DIMS].to_numpy(dtype="float64"), summary.cells["w"].to_numpy(dtype="float64")
+    groups = segments.cut(segments.linkage(x, w, "complete"), len(x), clusters)
     centres = np.array([np.average(x[groups == g], axis=0, weights=w[groups == g]) for g in range(groups.max() + 1)])
     rank = np.empty(len(centres), dtype=int)
     rank[segments.order_centres(centres)] = np.arange(1, len(centres) + 1)
-    if exact:
-        lookup = summary.assign(segment=rank[groups])[DIMS + ["segment"]]
-        table = points.sparkSession.createDataFrame(lookup, "z_year double, z_duration double, segment int")
-        # Bounded by the summary size; exact keys, so an equi-join on the two coordinates.
-        return points.join(F.broadcast(table), DIMS)
-    cents = np.array([centres[rank == r + 1][0] for r in range(len(centres))])
-    return segments.assign(points, DIMS, cents)
+    keys = list(summary.keys)
+    cells = points.sparkSession.createDataFrame(
+        summary.cells[keys].assign(segment=rank[groups]), ", ".join(f"{k} bigint" for k in keys) + ", segment int")
+    # At most segments.SUMMARY_CELLS rows.
+    return points.withColumns(summary.keys).join(F.broadcast(cells), keys).drop(*keys)
 
 
 def hierarchical_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -210,21 +205,21 @@ def hierarchical_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linkage_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Merge steps of complete, single and average linkage over the distinct prepared points."""
-    summary, exact = segments.point_summary(_points(spark, root), DIMS)
-    x, w = summary[DIMS].to_numpy(dtype="float64"), summary["w"].to_numpy()
+    """Merge steps of complete, single and average linkage; ``exact`` if no cell merged different points."""
+    summary = segments.summarize(_points(spark, root), DIMS)
+    x, w = summary.cells[DIMS].to_numpy(dtype="float64"), summary.cells["w"].to_numpy()
     rows = []
     for method in ("complete", "single", "average"):
         for s, (a, b, h, size) in enumerate(segments.linkage(x, w, method), start=1):
-            rows.append((method, s, a, b, h, size, exact))
+            rows.append((method, s, a, b, h, size, summary.exact))
     return spark.createDataFrame(rows, "method string, step int, cluster_a int, cluster_b int, height double, "
                                        "size bigint, exact boolean")
 
 
 def all_labels(spark: SparkSession, root: str) -> DataFrame:
     """Every prepared film with its k-means, hierarchical and mixture segment."""
-    points = _points(spark, root)
     base = prepared(spark, root)
+    points = base.where(F.col("z_year").isNotNull() & F.col("z_duration").isNotNull())
     km = kmeans_labels(points).select("film_id", F.col("segment").alias("kmeans"))
     hc = hierarchical_labels(points).select("film_id", F.col("segment").alias("hierarchical"))
     gm = gmm_labels(points).select("film_id", F.col("segment").alias("gmm"))

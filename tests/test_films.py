@@ -80,6 +80,17 @@ def test_weighted_linkage_equals_linkage_of_repeated_points():
     assert np.allclose(a, b)
 
 
+def test_summary_keeps_few_points_apart_and_many_whole(spark):
+    few = spark.range(400).selectExpr("cast(id % 20 as double) x", "id % 10 / 7.0D y")
+    summary = segments.summarize(few, ["x", "y"])
+    assert summary.exact and len(summary.cells) == 20 and set(summary.cells["w"]) == {20}
+    assert np.allclose(sorted(summary.cells["x"]), range(20))
+    many = spark.range(20_000).selectExpr("rand(1) x", "rand(2) y")
+    summary = segments.summarize(many, ["x", "y"], most=500)
+    assert not summary.exact and 100 < len(summary.cells) <= 500 and summary.cells["w"].sum() == 20_000
+    assert many.select(*summary.keys.values()).distinct().count() == len(summary.cells)
+
+
 def test_clustering_laws(spark, sf001):
     prep = films.prepared(spark, sf001).toPandas()
     km = films.kmeans_segments(spark, sf001).toPandas().merge(prep, on="film_id")
