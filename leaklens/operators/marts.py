@@ -134,13 +134,15 @@ def order_item_review_rows(orders: DataFrame, items: DataFrame, reviews: DataFra
 
 def mart_daily_seller(orders: DataFrame, items: DataFrame, sellers: DataFrame, reviews: DataFrame,
                       start: str | None = None, end: str | None = None) -> DataFrame:
-    """Per (purchase day, seller, seller state), any status; item-weighted counts and means."""
+    """Per (purchase day, seller, seller state), any status; item-weighted counts and means.
+
+    States are joined to the daily sums, so a seller with many items is never gathered in one task.
+    """
     rows = order_item_review_rows(orders.where(_in_days("purchase_date", start, end)), items, reviews, "inner")
-    rows = rows.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
     delivered = is_status("order_status", "delivered")
     late = F.coalesce(F.col("is_late"), F.lit(False))
     return (
-        rows.groupBy(F.col("purchase_date").alias("partition_date"), "seller_id", "seller_state")
+        rows.groupBy(F.col("purchase_date").alias("partition_date"), "seller_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             F.count(F.lit(1)).alias("item_count"),
@@ -150,6 +152,7 @@ def mart_daily_seller(orders: DataFrame, items: DataFrame, sellers: DataFrame, r
             F.count_if(F.coalesce(F.col("is_negative"), F.lit(False))).alias("negative_review_count"),
             numeric.mean("review_score", 2, "decimal(3,2)").alias("avg_review_score"),
         )
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
         .select(
             "partition_date", "seller_id", "seller_state",
             F.col("order_count").cast("bigint"), F.col("item_count").cast("bigint"), "gmv",

@@ -1,8 +1,8 @@
 """Seller and state reports over delivered orders.
 
 Both seller reports work at (seller, order) grain, built by one ``groupBy`` so a seller holding a
-large share of items is pre-aggregated map-side.  The ranking windows run only over sellers that
-pass the minimum-order filter, one row per seller.
+large share of items is pre-aggregated map-side.  Sellers are ranked after the top of the
+list is taken, so no task ranks them all.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaklens import session
 from leaklens.functions import numeric
 from leaklens.functions.text import is_status
 
@@ -115,13 +116,19 @@ def seller_repeat_loss(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     )
     gap = F.coalesce(F.col("ontime_customer_repeat_rate") - F.col("late_customer_repeat_rate"), F.lit(0))
     est = F.greatest(F.col("late_orders") * F.col("avg_order_value") * gap, F.lit(0)).cast("decimal(24,6)")
-    scored = rates.withColumn("est_lost_revenue", est)
-    ranked = scored.select(
-        "*",
-        F.rank().over(Window.orderBy(F.desc("est_lost_revenue"))).cast("int").alias("leak_rank"),
-        F.ntile(4).over(Window.orderBy(F.desc("est_lost_revenue"), F.asc("seller_id"))).cast("int").alias("leak_quartile"),
+    scored = session.materialize(rates.withColumn("est_lost_revenue", est))
+    best = [F.desc("est_lost_revenue"), F.asc("seller_id")]
+    # The first n sellers have all higher losses among them, so ranks need no other rows.
+    place = F.row_number().over(Window.orderBy(*best))
+    short = F.floor(F.col("_all") / 4)
+    longer = (F.col("_all") % 4) * (short + 1)  # sellers in the quartiles that hold one more
+    quartile = F.when(F.col("_place") <= longer, F.ceil(F.col("_place") / (short + 1))).otherwise(
+        F.col("_all") % 4 + F.ceil(F.try_divide(F.col("_place") - longer, short)))
+    top = (
+        scored.orderBy(*best).limit(n).crossJoin(F.broadcast(scored.agg(F.count(F.lit(1)).alias("_all"))))
+        .select("*", F.rank().over(Window.orderBy(F.desc("est_lost_revenue"))).alias("leak_rank"), place.alias("_place"))
+        .withColumn("leak_quartile", quartile.cast("int"))
     )
-    top = ranked.orderBy(F.desc("est_lost_revenue"), F.asc("seller_id")).limit(n)
     return top.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
         "seller_id", "seller_state", F.col("total_orders").cast("bigint"), F.col("unique_customers").cast("bigint"),
         F.col("late_orders").cast("bigint"), "late_rate", "avg_review_score", "negative_review_rate",

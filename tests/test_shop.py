@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from leaklens.operators import sellers
 from leaklens.plans import shop, shop_sql
 from tests.oracle import assert_same
 
@@ -40,3 +41,17 @@ def root(request, data_root):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), root, sql)
+
+
+def test_quartiles_of_few_and_many_sellers(spark):
+    """Quartiles of the first sellers are those that ranking all of them gives."""
+    for total in (1, 3, 6, 9):
+        orders = spark.range(total).selectExpr(
+            "id order_id", "id customer_id", "'delivered' order_status", "true is_late")
+        items = spark.range(total).selectExpr("id order_id", "lpad(id, 2, '0') seller_id", "cast(10 as decimal(11,2)) item_total")
+        customers = spark.range(total).selectExpr("id customer_id", "id customer_unique_id")
+        reviews = spark.range(total).selectExpr("id order_id", "1 review_score", "true is_negative")
+        states = spark.range(0).selectExpr("'' seller_id", "'' seller_state")
+        found = sellers.seller_repeat_loss(orders, items, states, reviews, customers, min_orders=1)
+        want = [part + 1 for part in range(4) for _ in range(total // 4 + (part < total % 4))]
+        assert [r.leak_quartile for r in found.orderBy("seller_id").collect()] == want
