@@ -83,34 +83,52 @@ def close_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
-) -> DataFrame:
-    """Fingerprint and component of every document.
-
-    Returns one row per input row: the id, ``fingerprint`` (bigint) and ``component_id``, the smallest id
-    that can be reached over links of at most ``max_bits`` differing bits, the document's own included.
-    """
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int, **keep: Column) -> DataFrame:
+    """Fingerprint of every row, its ``component_id``, and ``root``, the fingerprint that names its group."""
     prints = materialize(
-        docs.select(F.col(f"`{doc_id}`").alias("doc_id"), fingerprint(F.col(f"`{text}`").cast("string"), shingle).alias("fingerprint"))
+        docs.select(
+            F.col(f"`{doc_id}`").alias("doc_id"), fingerprint(F.col(f"`{text}`").cast("string"), shingle).alias("fingerprint"),
+            *(value.alias(name) for name, value in keep.items()),
+        )
     )
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(close_links(firsts, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = firsts.join(roots, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    merged = linked.join(smallest, "root").select("fingerprint", "component_id")
+    merged = linked.join(smallest, "root").select("fingerprint", "root", "component_id")
     # Kept as a table of its own, so that Spark can split the copies of a very common text in the join.
     components = materialize(
-        firsts.join(merged, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+        firsts.join(merged, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("component_id", "first_id").alias("component_id")
+        )
     )
-    return prints.join(components, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
+    return prints.join(components, "fingerprint")
+
+
+def near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """Fingerprint and component of every document.
+
+    Returns one row per input row: the id, ``fingerprint`` (bigint) and ``component_id``, the smallest id
+    that can be reached over links of at most ``max_bits`` differing bits, the document's own included.
+    """
+    found = _grouped(docs, doc_id, text, shingle, max_bits)
+    return found.select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents that stay when each group of near-duplicates keeps its smallest id; all columns stay.
+    """One document of each group of near-duplicates, with all its columns.
 
-    A document with a null id stays only if its whole group has none.
+    The smallest id stays, a null one only if its group has no other.  Where rows repeat that id, one of
+    them stays, the same on every run.
     """
-    found = near_duplicates(docs, doc_id, text, shingle, max_bits)
-    dropped = found.where(f"component_id is not null and not (`{doc_id}` <=> component_id)").select(F.col(f"`{doc_id}`").alias("dropped_id"))
-    return docs.join(dropped.distinct(), docs[f"`{doc_id}`"].eqNullSafe(F.col("dropped_id")), "left_anti")
+    # Two hashes tell rows apart; only rows that are equal in every column share both.
+    rest = F.to_json(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)))
+    keys = {"id_key": F.xxhash64(F.col(f"`{doc_id}`")), "row_key": F.xxhash64(F.col(f"`{text}`"), rest)}
+    found = _grouped(docs, doc_id, text, shingle, max_bits, **keys)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "id_key")).alias("first")
+    staying = found.groupBy("root").agg(first).select("first.id_key", "first.row_key")
+    # Equal rows are merged before the shuffle, so that many of them don't meet in one task.
+    distinct = docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in keys.items())).dropDuplicates(list(keys))
+    return distinct.join(staying, list(keys), "left_semi").select("document.*")

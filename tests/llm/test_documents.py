@@ -72,6 +72,13 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = prose(20, 50), prose(21, 50), prose(22, 50)
+    rows = [(5, one, "a"), (5, one, "a"), (5, one, "b"), (5, two, "a"), (3, two, "a"), (None, three, "a"), (None, three, None), (None, one, "a")]
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(frame(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (3, two), (None, three)], key=str)
+
+
 def test_token_ids_match_the_model_and_decode(spark, model):
     texts = ["", " ", "  two  spaces ", "</s>[INST] <0x41>", "日本語 \U0001f600", "a\x00b\r\n", prose(7, 3000), None, prose(8, 5)]
     rows = frame(spark, [(i, t, None) for i, t in enumerate(texts)])
