@@ -151,7 +151,8 @@ def redact(docs: DataFrame, text: str = "text", path: str = "source", mark: str
     """The same documents with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
     key = F.xxhash64(F.col(f"`{text}`"))
     findings = scan(docs, text, path, text_key=key).where("is_secret")
-    secrets = findings.groupBy("text_key").agg(F.collect_set("found").alias("secrets"))
+    # Kept as a table of its own, so that Spark can split the copies of a very common text in the join.
+    secrets = materialize(findings.groupBy("text_key").agg(F.collect_set("found").alias("secrets")))
     longest_first = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
     keyed = docs.select(F.struct("*").alias("document"), key.alias("own_key"))
     clean = F.aggregate(longest_first, F.col(f"document.`{text}`"), lambda rest, secret: F.replace(rest, secret, F.lit(mark)))
