@@ -126,9 +126,16 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     # Two hashes tell rows apart; only rows that are equal in every column share both.
     rest = F.to_json(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)))
     keys = {"id_key": F.xxhash64(F.col(f"`{doc_id}`")), "row_key": F.xxhash64(F.col(f"`{text}`"), rest)}
-    found = _grouped(docs, doc_id, text, shingle, max_bits, **keys)
+    found = materialize(_grouped(docs, doc_id, text, shingle, max_bits, **keys))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "id_key")).alias("first")
-    staying = found.groupBy("root").agg(first).select("first.id_key", "first.row_key")
-    # Equal rows are merged before the shuffle, so that many of them don't meet in one task.
-    distinct = docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in keys.items())).dropDuplicates(list(keys))
-    return distinct.join(staying, list(keys), "left_semi").select("document.*")
+    # Tables of their own, so that Spark can split large groups and rows that repeat often in the joins.
+    firsts = materialize(found.groupBy("root").agg(first))
+    stays = (F.col("id_key") == F.col("first.id_key")) & (F.col("row_key") == F.col("first.row_key"))
+    rows = found.join(firsts, "root").select(*keys, stays.alias("stays")).groupBy(*keys).agg(F.max("stays").alias("stays"), F.count("*").alias("n"))
+    apart = materialize(rows.where("not stays or n > 1").select(*keys, "stays"))
+    keyed = docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in keys.items()))
+    single = keyed.join(apart, list(keys), "left_anti").select("document.*")
+    repeated = apart.where("stays")
+    if repeated.isEmpty():  # the usual case, which needs no second pass over the texts
+        return single
+    return single.union(keyed.join(repeated, list(keys), "left_semi").dropDuplicates(list(keys)).select("document.*"))
