@@ -33,9 +33,6 @@ BESIDE = 48
 #: Words of the dictionary, and the shortest that count.
 DICTIONARY_WORDS, SHORTEST_WORD = 500, 3
 
-#: Labelled findings that the forest learns from.
-SAMPLE_ROWS = 50_000
-
 #: Names that announce a credential, names that announce a harmless number or digest, and paths of code that isn't in use.
 CREDENTIAL_NAMES = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|credential|auth|private)"
 HARMLESS_NAMES = r"(?i)(commit|sha\d*|md5|hash|checksum|digest|revision|uuid|guid|card|iban|phone|invoice|order|isbn)"
@@ -116,20 +113,21 @@ def rule_labels() -> Column:
 def judge(findings: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``probability`` and ``is_secret`` to findings, by a forest trained on ``labelled`` ones (column ``label``).
 
-    A sample of ``SAMPLE_ROWS`` labelled findings is used, the same on every run.
+    Every tree learns from all labelled findings.  Those with equal features are one row that weighs as much
+    as they do together, so a very common kind of finding costs no more than a rare one.
     """
     known = labelled.where("label is not null").select(*FEATURES, F.col("label").cast("double").alias("label"))
-    chosen = materialize(known.orderBy(F.xxhash64(*FEATURES, F.lit(1)), "label").limit(SAMPLE_ROWS))
-    least, most = chosen.agg(F.min("label"), F.max("label")).first()
+    kinds = materialize(known.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight")))
+    least, most = kinds.agg(F.min("label"), F.max("label")).first()
     if least == most:
         probability = F.lit(least or 0.0)
         return findings.withColumns({"probability": probability, "is_secret": probability >= 0.5})
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="forest_input")
     forest = RandomForestClassifier(
-        featuresCol="forest_input", labelCol="label", predictionCol="forest_output", rawPredictionCol="forest_votes",
-        probabilityCol="forest_shares", numTrees=50, maxDepth=8, seed=11,
+        featuresCol="forest_input", labelCol="label", weightCol="weight", predictionCol="forest_output", rawPredictionCol="forest_votes",
+        probabilityCol="forest_shares", numTrees=50, maxDepth=8, bootstrap=False, seed=11,
     )
-    scored = Pipeline(stages=[inputs, forest]).fit(chosen).transform(findings)
+    scored = Pipeline(stages=[inputs, forest]).fit(kinds).transform(findings)
     return scored.withColumn("probability", vector_to_array("forest_shares")[1]).withColumn("is_secret", F.col("probability") >= 0.5).drop(
         "forest_input", "forest_output", "forest_votes", "forest_shares"
     )

@@ -143,6 +143,14 @@ def test_secrets_are_found_and_blanked(spark):
     assert secret_scan.scan(frame(spark, [])).count() == 0
 
 
+def test_forest_learns_from_every_kind_of_finding(spark):
+    # Two kinds of findings, each with the same features 60,000 times.
+    secret = (F.col("id") % 2).cast("double")
+    table = spark.range(120_000).select(*((secret * 9 + i).alias(name) for i, name in enumerate(secret_scan.FEATURES)), secret.alias("label"))
+    judged = secret_scan.judge(table.limit(1000), table)
+    assert {(r.label, r.is_secret) for r in judged.select("label", "is_secret").distinct().collect()} == {(0.0, False), (1.0, True)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, prose(i, int(rng.paretovariate(1) * 5) % 900 + 1), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(400)]
