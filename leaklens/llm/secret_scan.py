@@ -16,6 +16,8 @@ finding gets it, and without any labels no finding is a secret.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -45,11 +47,15 @@ FEATURES = ("length", "changes", "digits", "covered", "plain_path", "in_path", "
 
 
 def find_candidates(docs: DataFrame, text: Column, **keep: Column) -> DataFrame:
-    """One row per candidate with the ``keep`` columns: ``start`` in characters, ``found``, and the text ``before`` and ``after``."""
+    """One row per candidate with the ``keep`` columns: ``start`` in characters, ``found``, and the text ``before`` and ``after``.
+
+    The text beside a candidate may hold other candidates, such as the long name of a variable.
+    """
     between = F.split("text", CANDIDATE, -1)
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     searched = docs.select(*(c.alias(name) for name, c in keep.items()), text.alias("text")).where(F.col("text").rlike(CANDIDATE))
-    cut = searched.select(*keep, between.alias("between"), matches.alias("matches"))
+    pieces = F.flatten(F.zip_with("between", "matches", lambda gap, match: F.array(gap, match)))
+    cut = searched.select(*keep, between.alias("between"), matches.alias("matches")).withColumn("pieces", pieces)
     steps = F.zip_with(F.slice("between", 1, F.size("matches")), "matches", lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
     starts = F.aggregate(
@@ -58,12 +64,19 @@ def find_candidates(docs: DataFrame, text: Column, **keep: Column) -> DataFrame:
         lambda s, step: F.struct((s["at"] + step["gap"] + step["size"]).alias("at"), F.array_append(s["starts"], s["at"] + step["gap"]).alias("starts")),
         lambda s: s["starts"],
     )
+
+    def beside(first: Column, last: Column, side: Callable[[Column, Column], Column]) -> Column:
+        """``BESIDE`` characters from one side of some pieces joined, each of which is shortened first."""
+        near = F.transform(F.slice("pieces", first, last - first + 1), lambda piece: side(piece, F.lit(BESIDE)))
+        return side(F.array_join(near, ""), F.lit(BESIDE))
+
+    # Candidate i is piece 2i + 2.  Of two pieces in a row one is a candidate, so 2 * BESIDE of them are long enough.
     rows = F.transform(
         "matches",
         lambda match, i: F.struct(
             match.alias("found"),
-            F.right(F.get("between", i), F.lit(BESIDE)).alias("before"),
-            F.left(F.get("between", i + 1), F.lit(BESIDE)).alias("after"),
+            beside(F.greatest(F.lit(1), 2 * i + 2 - 2 * BESIDE), 2 * i + 1, F.right).alias("before"),
+            beside(2 * i + 3, 2 * i + 2 + 2 * BESIDE, F.left).alias("after"),
         ),
     )
     both = F.inline(F.zip_with(rows, starts, lambda row, at: F.struct(at.alias("start"), row["found"].alias("found"), row["before"].alias("before"), row["after"].alias("after"))))

@@ -143,6 +143,18 @@ def test_secrets_are_found_and_blanked(spark):
     assert secret_scan.scan(frame(spark, [])).count() == 0
 
 
+def test_long_names_stand_beside_their_values(spark):
+    # Invented values; none was ever in use.
+    value = "9f8Kq2" * 4
+    texts = [f"{prose(1, 30)} AWS_SECRET_ACCESS_KEY={value} end", f'GITHUB_ACCESS_TOKEN = "{value}"', f"DATABASE_PASSWORD={value}\n{value}"]
+    docs = frame(spark, [(i, t, None) for i, t in enumerate(texts)])
+    found = secret_scan.find_candidates(docs, F.col("text"), doc_id=F.col("doc_id")).withColumn("label", secret_scan.rule_labels()).collect()
+    for r in found:
+        text, end = texts[r.doc_id], r.start + len(r.found)
+        assert (r.before, r.after) == (text[max(0, r.start - 48) : r.start], text[end : end + 48])
+    assert {r.doc_id for r in found if r.found == value and r.label == 1} == {0, 1, 2}
+
+
 def test_forest_learns_from_every_kind_of_finding(spark):
     # Two kinds of findings, each with the same features 60,000 times.
     secret = (F.col("id") % 2).cast("double")
