@@ -1,7 +1,8 @@
 """Secret scan of text tables with a random forest that removes false positives.
 
-A pattern finds every long run of characters that could be a key or password.  Most are not: they are
-long words, card numbers or digests.  A random forest, trained on labelled findings, tells them apart by
+A pattern finds every long run of characters that could be a key or password, and values of any length and
+with any punctuation that are assigned to a credential's name.  Most are not secrets: they are long words,
+card numbers or digests.  A random forest, trained on labelled findings, tells them apart by
 their length, how often the kind of character changes, how much of them dictionary words cover, the path
 of the file they are in, and the words beside them.  The dictionary holds the most frequent words of the
 whole corpus.  Everything runs as DataFrame expressions and Spark ML.
@@ -27,8 +28,6 @@ from pyspark.sql import functions as F
 
 from leaklens.session import materialize
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-
 #: Characters before and after a finding in which its neighbouring words are looked for.
 BESIDE = 48
 
@@ -36,13 +35,35 @@ BESIDE = 48
 DICTIONARY_WORDS, SHORTEST_WORD = 500, 3
 
 #: Names that announce a credential, names that announce a harmless number or digest, and paths of code that isn't in use.
-CREDENTIAL_NAMES = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|credential|auth|private)"
+CREDENTIAL_NAMES = r"(?i)(passw|pwd|secret(?!ar)|token(?!i[sz])|api.?key|access.?key|credential|auth(?!or(?!i[sz]))|private)"
+PASSWORD_NAMES = r"(?i)(passw|pwd)"
 HARMLESS_NAMES = r"(?i)(commit|sha\d*|md5|hash|checksum|digest|revision|uuid|guid|card|iban|phone|invoice|order|isbn)"
 PLAIN_PATHS = r"(?i)(test|example|sample|mock|fixture|docs?/)"
 
 #: Key formats that services publish for such scans.
 KNOWN_KEYS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^sk_live_[A-Za-z0-9]{24,}$|^xox[baprs]-[A-Za-z0-9-]{20,}$|^AIza[A-Za-z0-9_-]{35}$"
 
+#: What stands between a name and the value assigned to it, with the rest of the name.
+SIGN = r"[:=]=?>?\s{0,8}[\"']?"
+ASSIGNS = r"[\w-]{0,32}[\"']?\s{0,8}" + SIGN
+
+#: An assigned value: what is in quotes, or else all up to a blank, quote, comma or semicolon.  It has no blanks, and
+#: calls, references and addresses without quotes are none.
+VALUE = (
+    r"(?:(?<=\")[^\s\"]+(?=\")|(?<=')[^\s']+(?=')"
+    r"|(?<![\"'])(?![A-Za-z_][\w.]*[(\[]|[$<]|\w+://)[^\s\"'`,;:=>](?:[^\s\"'`,;]*[^\s\"'`,;.)}\]])?)"
+)
+
+#: Shortest run of characters that is a candidate anywhere.
+LONG = 16
+
+#: Plain numbers count only as passwords, as other names with "token" or "auth" in them often hold counts.
+#: The sign is looked for before the name, which takes far longer and is rarely needed then.
+CANDIDATE = (
+    rf"(?<=[:=>\s\"'])(?<={SIGN})(?:(?<={PASSWORD_NAMES}{ASSIGNS})|(?<={CREDENTIAL_NAMES}{ASSIGNS})(?![0-9.]+(?:[^\w.]|$))){VALUE}"
+    rf"|[A-Za-z0-9+/_-]{{{LONG},}}={{0,2}}"
+)
+
 FEATURES = ("length", "changes", "digits", "covered", "plain_path", "in_path", "credential_before", "credential_after", "harmless_before", "harmless_after")
 
 
@@ -115,10 +136,10 @@ def with_features(findings: DataFrame, words: list[str], path: Column) -> DataFr
 def rule_labels() -> Column:
     """1 for findings that are secrets without doubt, 0 for those that can't be, null for the rest.
 
-    Secrets have a published key format, or hold digits and are assigned to a credential's name.  Plain
-    words, plain numbers and digests named as such are not secrets.
+    Secrets have a published key format, or hold digits, have eight characters or more and are assigned to a
+    credential's name.  Plain words, plain numbers and digests named as such are not secrets.
     """
-    assigned = F.col("before").rlike(CREDENTIAL_NAMES + r"[\w-]*[\"']?\s*[:=]\s*[\"']?$") & F.col("found").rlike("[0-9]")
+    assigned = F.col("before").rlike(CREDENTIAL_NAMES + r"[\w-]*[\"']?\s*[:=]\s*[\"']?$") & F.col("found").rlike("[0-9]") & (F.length("found") >= 8)
     plain = F.col("found").rlike(r"^([A-Za-z_/-]+|[0-9-]+)$") | F.col("before").rlike(HARMLESS_NAMES + r"[\w-]*[\"']?\s*[:= ]\s*[\"']?$")
     return F.when(F.col("found").rlike(KNOWN_KEYS) | assigned, 1).when(plain, 0)
 
@@ -158,6 +179,18 @@ def scan(docs: DataFrame, text: str = "text", path: str = "source", labelled: Da
     return judge(findings, findings if labelled is None else labelled)
 
 
+def blank(text: Column, secret: Column, mark: str) -> Column:
+    """The text with a secret replaced wherever it stands.
+
+    A short one isn't replaced inside longer words, and a short plain word or number only where it is assigned.
+    """
+    mixed = secret.rlike("[0-9]") & secret.rlike("[A-Za-z]")
+    start = F.when(mixed, r"(?<![A-Za-z0-9])").otherwise(r"(?<=[:=>]\s{0,8}[\"']?)")
+    pattern = F.concat(start, F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    literal = mark.replace("\\", r"\\").replace("$", r"\$")
+    return F.when(F.length(secret) >= LONG, F.replace(text, secret, F.lit(mark))).otherwise(F.regexp_replace(text, pattern, F.lit(literal)))
+
+
 def redact(docs: DataFrame, text: str = "text", path: str = "source", mark: str = "[SECRET]") -> DataFrame:
     """The same documents with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
     key = F.xxhash64(F.col(f"`{text}`"))
@@ -166,7 +199,7 @@ def redact(docs: DataFrame, text: str = "text", path: str = "source", mark: str
     secrets = materialize(findings.groupBy("text_key").agg(F.collect_set("found").alias("secrets")))
     longest_first = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
     keyed = docs.select(F.struct("*").alias("document"), key.alias("own_key"))
-    clean = F.aggregate(longest_first, F.col(f"document.`{text}`"), lambda rest, secret: F.replace(rest, secret, F.lit(mark)))
+    clean = F.aggregate(longest_first, F.col(f"document.`{text}`"), lambda rest, secret: blank(rest, secret, mark))
     joined = keyed.join(secrets, F.col("own_key") == F.col("text_key"), "left")
     columns = [
         F.when(F.col("secrets").isNull(), F.col(f"document.`{c}`")).otherwise(clean).alias(c) if c == text else F.col(f"document.`{c}`")

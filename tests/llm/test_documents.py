@@ -155,6 +155,15 @@ def test_long_names_stand_beside_their_values(spark):
     assert {r.doc_id for r in found if r.found == value and r.label == 1} == {0, 1, 2}
 
 
+def test_short_and_punctuated_passwords_are_blanked(spark):
+    # Invented passwords; none was ever in use.
+    texts = ['password = "Tr0ub4dor3x" not aTr0ub4dor3x', 'pwd: "S3cr3t!pass#2024", then', "DB_PASSWORD=x$9\\E(k)!7q end", "max_tokens = 4096, author: b4tman token = f(x1)"]
+    clean = ['password = "[SECRET]" not aTr0ub4dor3x', 'pwd: "[SECRET]", then', "DB_PASSWORD=[SECRET] end", texts[3]]
+    rows = [(i, f"{prose(i, 9)} {texts[i % 4]} {prose(i, 9)} {i:016} {'incomprehensibilities'}", "a") for i in range(40)]
+    for r in secret_scan.redact(frame(spark, rows)).collect():
+        assert r.text == rows[r.doc_id][1].replace(texts[r.doc_id % 4], clean[r.doc_id % 4])
+
+
 def test_forest_learns_from_every_kind_of_finding(spark):
     # Two kinds of findings, each with the same features 60,000 times.
     secret = (F.col("id") % 2).cast("double")
