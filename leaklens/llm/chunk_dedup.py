@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, found by content-defined chunking.
+"""Passages that repeat across documents, found by runs of words chosen by their content.
 
-A gear hash rolls over the bytes of each text and cuts it where the hash of the last 16 bytes meets a
-condition.  Cuts depend on nearby bytes alone, so a passage is cut in the same places wherever it
-stands, and an insertion only changes the chunks it touches.  Chunks with equal digests are the same
-text; chunks that repeat in the same order and distance add up to a repeated passage.
+Every run of ``min_words`` words has a digest, and of each ``SPREAD`` runs in a row the one with the smallest
+digest is compared.  The choice depends on nearby words alone, so the same runs are chosen in a passage
+wherever it stands, and every passage of ``min_words + SPREAD - 1`` words or more holds one.  Equal digests
+are the same text; runs that overlap and repeat at the same distance add up to a repeated passage.
 
-Defined results: null and empty texts have no chunks; texts of any length are cut whole; a passage that
+Defined results: null and empty texts have no runs; texts of any length are compared whole; a passage that
 repeats only within one document, or in rows with one id, is not reported; rows with a null id are
 compared but never named as the first.  Extra columns are ignored.
 """
@@ -15,97 +15,85 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaklens.session import materialize
 
-#: A cut follows a byte whose hash starts with CUT_BITS zeros, unless another such byte is among the
-#: CLOSE bytes before it.  Where no cut comes for LONGEST bytes, one is made.
-CUT_BITS, CLOSE, LONGEST = 5, 8, 1024
+#: Runs in a row of which at least one is compared.
+SPREAD = 12
 
-#: One random 32-bit number for each byte value.
-GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) for value in range(256)], np.uint32)
+RUNS = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("word", pa.int32()), ("first", pa.bool_()), ("digest", pa.binary())])
 
-CHUNKS = pa.list_(
-    pa.struct(
-        [("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("first", pa.bool_()), ("digest", pa.binary())]
-    )
-)
-
-
-def cut_points(data: np.ndarray) -> np.ndarray:
-    """Ends of the chunks of a non-empty array of bytes."""
-    rolled = GEAR[data]
-    for shift in (1, 2, 4, 8):  # doubles the bytes that a hash covers
-        rolled[shift:] += rolled[:-shift] << np.uint32(shift)
-    found = np.flatnonzero(rolled < (1 << (32 - CUT_BITS))) + 1
-    found = found[np.diff(found, prepend=-CLOSE) > CLOSE]
-    edges = np.unique(np.concatenate([[0], found, [len(data)]]))
-    long = np.flatnonzero(np.diff(edges) > LONGEST)
-    extra = [np.arange(edges[i] + LONGEST, edges[i + 1], LONGEST) for i in long]
-    return np.sort(np.concatenate([edges[1:], *extra])).astype(np.int64)
 
-
-def _chunks(texts: pa.Array) -> pa.Array:
+def _runs(texts: pa.Array, size: int) -> pa.Array:
     columns: list[list] = [[], [], [], []]
     digests: list[bytes] = []
     sizes = [0]
     for text in texts:
         data = (text.as_py() or "").encode()
-        if data:
-            values = np.frombuffer(data, np.uint8)
-            ends = cut_points(values)
-            starts = np.concatenate([[0], ends[:-1]])
+        values = np.frombuffer(data, np.uint8)
+        blank = (values == 32) | ((values >= 9) & (values <= 13))
+        edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2][size - 1 :]
+        if len(ends):
+            starts = starts[: len(ends)]
             own = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            seen: set[bytes] = set()
-            blank = (values == 32) | ((values >= 9) & (values <= 13))
-            counts = (
-                np.add.reduceat((values & 0xC0) != 0x80, starts, dtype=np.int32),
-                np.add.reduceat(~blank & np.concatenate([[True], blank[:-1]]), starts, dtype=np.int32),
-            )
-            last = np.cumsum(counts[0])
-            for column, new in zip(columns, (last - counts[0], last, counts[1]), strict=False):
+            ranks = np.frombuffer(b"".join(own), np.uint64)[::2]
+            near = np.lib.stride_tricks.sliding_window_view(ranks, min(SPREAD, len(ranks)))
+            chosen = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+            characters = np.cumsum((values & 0xC0) != 0x80)
+            for column, new in zip(columns, (characters[starts[chosen]] - 1, characters[ends[chosen] - 1], chosen), strict=False):
                 column.append(new)
+            own = [own[i] for i in chosen.tolist()]
+            seen: set[bytes] = set()
             columns[3].append([not (d in seen or seen.add(d)) for d in own])
             digests += own
         sizes.append(len(digests))
-    flat = [pa.array(np.concatenate(c), t) if c else pa.array([], t) for c, t in zip(columns, [f.type for f in CHUNKS.value_type], strict=False)]
-    rows = pa.StructArray.from_arrays([*flat, pa.array(digests, pa.binary())], [f.name for f in CHUNKS.value_type])
+    flat = [pa.array(np.concatenate(c), f.type) if c else pa.array([], f.type) for c, f in zip(columns, RUNS, strict=False)]
+    rows = pa.StructArray.from_arrays([*flat, pa.array(digests, pa.binary())], [f.name for f in RUNS])
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), rows)
 
 
-def chunks(text: Column) -> Column:
-    """Array of a text's chunks: ``start`` and ``end`` in characters, words that begin in it, whether it is
-    the first with its digest in the text, and the digest."""
-    return F.arrow_udf(_chunks, "array<struct<start: int, end: int, words: int, first: boolean, digest: binary>>")(text)
+def runs(text: Column, size: int) -> Column:
+    """Array of the chosen runs of ``size`` words: ``start`` and ``end`` in characters, the number of the first
+    word, whether it is the first with its digest in the text, and the digest."""
+
+    @F.arrow_udf("array<struct<start: int, end: int, word: int, first: boolean, digest: binary>>")
+    def chosen(texts: pa.Array) -> pa.Array:
+        return _runs(texts, size)
+
+    return chosen(text)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
     """Passages of each document that an earlier document (by id) holds as well.
 
-    Returns ``doc_id``, ``start`` and ``end`` of the passage in characters, its repeated ``words``, and the
-    place where it first stands: ``first_doc_id`` and ``first_start``.  Only whole chunks count, about 40
-    bytes each, so the ends of a passage are missing: with the default of 20 repeated words, passages
-    of over 50 words are found.
+    Returns ``doc_id``, ``start`` and ``end`` of the passage in characters, its ``words``, and the place where it
+    first stands: ``first_doc_id`` and ``first_start``.  Each run of ``min_words`` words is credited to the first
+    document that holds all of it.  Passages of ``min_words + SPREAD - 1`` words or more are always found, shorter
+    ones sometimes; up to ``SPREAD - 1`` words can be missing at either end.
     """
-    cut = docs.select(
-        F.col(f"`{doc_id}`").alias("doc_id"), F.inline(chunks(F.col(f"`{text}`").cast("string")))
-    )
+    whole = F.col(f"`{text}`").cast("string")
+    # The text's own key keeps rows apart that share an id or have none.
+    cut = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(whole).alias("text_key"), F.inline(runs(whole, min_words)))
     owner = F.when(F.col("first"), F.col("doc_id"))
-    # Kept as a table of its own, so that Spark can split the rows of a very common chunk in the join.
+    # Kept as a table of its own, so that Spark can split the rows of a very common run in the join.
     known = materialize(
         cut.groupBy("digest")
         .agg(F.count(owner).alias("holders"), F.min(owner).alias("first_doc_id"), F.min_by("start", owner).alias("first_start"))
         .where("holders > 1")
         .drop("holders")
     )
+    shift = (F.col("start") - F.col("first_start")).alias("shift")
+    matched = cut.join(known, "digest").where("not (doc_id <=> first_doc_id)").select("doc_id", "text_key", "first_doc_id", shift, "start", "end", "word")
+    passage = ["doc_id", "text_key", "first_doc_id", "shift"]
+    in_order = Window.partitionBy(*passage).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = matched.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(False)).cast("int"))
     return (
-        cut.drop("first")
-        .join(known, "digest")
-        .where("not (doc_id <=> first_doc_id)")
-        .groupBy("doc_id", "first_doc_id", (F.col("start") - F.col("first_start")).alias("shift"))
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-        .select("doc_id", "start", "end", "words", "first_doc_id", (F.col("start") - F.col("shift")).alias("first_start"))
+        apart.withColumn("part", F.sum("apart").over(in_order))
+        .groupBy(*passage, "part")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word") - F.min("word") + min_words).alias("words"))
+        .select("doc_id", "start", "end", F.col("words").cast("bigint").alias("words"), "first_doc_id", (F.col("start") - F.col("shift")).alias("first_start"))
     )

@@ -43,6 +43,14 @@ def test_repeated_passages_survive_insertions(spark):
     assert chunk_dedup.repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_passages_stay_whole_when_parts_stand_elsewhere(spark):
+    passage = prose(30, 54).split()
+    rows = [(1, prose(31, 30) + " " + " ".join(passage[:18]), "a"), (2, " ".join(passage[18:36]) + " " + prose(32, 30), "a")]
+    rows += [(i, f"{prose(i + 40, 30)} {' '.join(passage)} {prose(i + 50, 30)}", "a") for i in (3, 4)]
+    found = chunk_dedup.repeated_passages(frame(spark, rows)).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(4, 3)] and found[0].words >= 54 - 22
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (2, 1)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
