@@ -81,8 +81,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Kept as a table of its own, so that Spark can split the rows of a very common run in the join.
     known = materialize(
         cut.groupBy("digest")
-        .agg(F.count(owner).alias("holders"), F.min(owner).alias("first_doc_id"), F.min_by("start", owner).alias("first_start"))
-        .where("holders > 1")
+        .agg(F.count_if("first").alias("holders"), F.min(owner).alias("first_doc_id"), F.min_by("start", owner).alias("first_start"))
+        .where("holders > 1 and first_doc_id is not null")
         .drop("holders")
     )
     shift = (F.col("start") - F.col("first_start")).alias("shift")

@@ -51,6 +51,12 @@ def test_passages_stay_whole_when_parts_stand_elsewhere(spark):
     assert [(r.doc_id, r.first_doc_id) for r in found] == [(4, 3)] and found[0].words >= 54 - 22
 
 
+def test_rows_without_an_id_hold_passages_too(spark):
+    passage = prose(60, 60)
+    found = chunk_dedup.repeated_passages(frame(spark, [(1, passage, "a"), (None, passage + " end", "a")])).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(None, 1)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (2, 1)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
