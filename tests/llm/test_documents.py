@@ -57,6 +57,12 @@ def test_rows_without_an_id_hold_passages_too(spark):
     assert [(r.doc_id, r.first_doc_id) for r in found] == [(None, 1)]
 
 
+def test_every_passage_of_51_words_is_found(spark):
+    rows = [(i + 1000 * side, f"{prose(9000 + i + 1000 * side, 20)} {prose(i, 51)} {prose(5000 + i + 1000 * side, 20)}", "a") for i in range(500) for side in (0, 1)]
+    found = {(r.doc_id, r.first_doc_id) for r in chunk_dedup.repeated_passages(frame(spark, rows)).collect()}
+    assert found == {(i + 1000, i) for i in range(500)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (2, 1)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
