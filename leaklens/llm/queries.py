@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaklens.llm import block_neighbours, block_topk, chunk_dedup, secret_scan, sentencepiece_codec, simhash, source_mix, toxicity
+from leaklens.llm import (
+    block_neighbours, block_topk, chunk_dedup, decontamination, secret_scan, sentencepiece_codec, simhash, source_mix, token_alignment, toxicity,
+)
 
 
 def piece_model() -> str:
@@ -67,3 +69,17 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Every string in the documents that could be a secret, judged; its text is given as a digest only."""
     found = secret_scan.scan(spark.read.parquet(f"{root}/documents.parquet"), doc_id=F.col("doc_id"))
     return found.select("doc_id", "start", F.length("found").alias("length"), F.sha2("found", 256).alias("found_sha256"), "probability", "is_secret")
+
+
+def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat ten words of a test item in a row, and which items those are."""
+    docs, tests = (spark.read.parquet(f"{root}/{table}.parquet") for table in ("documents", "benchmark"))
+    found = decontamination.find_overlap(docs, tests)
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model align in every document."""
+    first = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_alignment.align_documents(spark.read.parquet(f"{root}/documents.parquet"), first, piece_model())
