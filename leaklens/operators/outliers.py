@@ -10,15 +10,12 @@ Percentile thresholds are exact (type 7) via the distributed ranking of ``functi
 from __future__ import annotations
 
 import logging
-from statistics import NormalDist
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, FloatType
 
-from leaklens.functions import ranking
+from leaklens.functions import numeric, ranking
 from leaklens.operators import forest, profiling, regression
 
 log = logging.getLogger(__name__)
@@ -218,12 +215,6 @@ def residual_flags(prepared: DataFrame, model: regression.LassoFit, id_col: str
     return flagged.select(id_col, "predicted", "abs_residual", "threshold", "lasso_anomaly")
 
 
-@pandas_udf(DoubleType())
-def normal_quantile(p: pd.Series) -> pd.Series:
-    nd = NormalDist()
-    return p.map(lambda v: nd.inv_cdf(v) if v is not None and 0 < v < 1 else float("nan"))
-
-
 def normal_qq(residuals: DataFrame, id_col: str = "address", value: str = "residual") -> DataFrame:
     """Q-Q points of ``value`` against the standard normal, with the line through the quartiles."""
     ranked = ranking.positions(residuals.select(id_col, value), [value, id_col], name="i", size_name="_n")
@@ -232,7 +223,7 @@ def normal_qq(residuals: DataFrame, id_col: str = "address", value: str = "resid
     z1, z3 = ranking.normal_quantile_constants([0.25, 0.75])
     line = quart.select(((F.col("_q3") - F.col("_q1")) / (z3 - z1)).alias("line_slope"), "_q1") \
         .select("line_slope", (F.col("_q1") - F.col("line_slope") * z1).alias("line_intercept"))
-    pts = ranked.withColumn("theoretical", normal_quantile((F.col("i") - a) / (F.col("_n") + 1 - 2 * a)))
+    pts = ranked.withColumn("theoretical", numeric.normal_quantile((F.col("i") - a) / (F.col("_n") + 1 - 2 * a)))
     return pts.crossJoin(F.broadcast(line)).select(
         F.col("i").cast("bigint"), id_col, F.col(value).alias("sample"), "theoretical", "line_slope", "line_intercept")
 

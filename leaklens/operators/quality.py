@@ -1,20 +1,18 @@
 """Data-quality checks over staged tables, and the constraint audit of declared keys.
 
-Each check is one aggregate over one staged table that yields a single result row
-(asset, check, severity, passed, metric, threshold, notes); the results are combined with
-``unionByName`` and appended to a results table, so a failing check is recorded, never raised.
+Each staged table is read once, for all of its checks.  A check gives one result row (asset, check,
+severity, passed, metric, threshold, notes) to append to a results table, so a failing check is recorded,
+never raised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaklens.functions import numeric
-
 # The 27 Brazilian federative unit codes accepted as customer states.
 STATE_CODES = (
     "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
@@ -53,69 +51,61 @@ STAGING_REQUIRED = {
 }
 
 
-@dataclass(frozen=True)
-class Check:
-    asset: str
-    name: str
-    severity: str
-    threshold: int
+def _measure(table: DataFrame, **measures: Column) -> Row:
+    """One row of aggregates over one scan."""
+    return table.agg(*(value.alias(name) for name, value in measures.items())).first()
 
 
-def _row(check: Check, df: DataFrame, metric: Column, passed: Column, notes: Column | None = None) -> DataFrame:
-    return df.agg(metric.alias("_m"), *([notes.alias("_n")] if notes is not None else [])).select(
-        F.lit(check.asset).alias("asset_name"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.severity).alias("severity"),
-        F.coalesce(passed, F.lit(False)).alias("passed"),
-        F.col("_m").cast("decimal(18,4)").alias("metric_value"),
-        F.lit(check.threshold).cast("decimal(18,4)").alias("threshold"),
-        (F.col("_n") if notes is not None else F.lit(None)).cast("string").alias("notes"),
-    )
+def _share(part: int, whole: int) -> Decimal | None:
+    """Percent with two digits, rounded half away from zero."""
+    return (Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole else None
 
 
-def _retention(check: Check, raw: DataFrame, staged: DataFrame) -> DataFrame:
-    counts = raw.agg(F.count(F.lit(1)).alias("raw_n")).crossJoin(staged.agg(F.count(F.lit(1)).alias("stg_n")))
-    pct = numeric.pct("stg_n", "raw_n", 2)
-    return _row(check, counts, F.first(pct), F.col("_m") >= check.threshold,
-                F.first(F.concat_ws(" ", "raw_n", F.lit("raw ->"), "stg_n", F.lit("staging"))))
+def staging_checks(spark: SparkSession, staged: Mapping[str, DataFrame], raw_rows: Mapping[str, Callable[[], int]]) -> DataFrame:
+    """The ten checks as one frame of results (no check time yet).
 
+    Every staged table is scanned once.  ``raw_rows`` gives the rows that trips and orders were staged from;
+    it is asked after the staged table has been read, so it can count in the same scan.
+    """
+    orders = staged["orders"]
+    day, state = F.col("pickup_date"), F.col("customer_state")
+    outside = (day < F.lit("2024-01-01").cast("date")) | (day >= F.lit("2024-02-01").cast("date"))
+    trips = _measure(
+        staged["trips"], rows=F.count(F.lit(1)), negative=F.count_if(F.col("fare_amount") < 0), outside=F.count_if(outside),
+        long=F.count_if(~F.col("trip_duration_min").between(1, 240)),
+    )
+    trips_raw = raw_rows["trips"]()
+    staged_orders, orders_raw = orders.count(), raw_rows["orders"]()
+    orphans = staged["order_items"].join(orders.select("order_id"), "order_id", "left_anti").count()
+    repeated = staged["reviews"].groupBy("order_id").count().where("count > 1").count()
+    unpaid = staged["payments"].where("payment_total <= 0").count()
+    unknown = ~state.isin(*STATE_CODES)
+    states = _measure(staged["customers"], bad=F.count_if(unknown), codes=F.array_sort(F.collect_set(F.when(unknown, state))))
+    untranslated = staged["products"].where("category_en is null").count()
 
-def _violations(check: Check, df: DataFrame, bad: Column) -> DataFrame:
-    return _row(check, df, F.count_if(F.coalesce(bad, F.lit(False))), F.col("_m") <= check.threshold)
+    def kept(rows: int, raw: int) -> str:
+        return f"{raw} raw -> {rows} staging"
 
+    def at_most(count: int, limit: int = 0) -> tuple[bool, int, int]:
+        return count <= limit, count, limit
+
+    def at_least(share: Decimal | None, limit: int) -> tuple[bool, Decimal | None, int]:
+        return share is not None and share >= limit, share, limit
 
-def staging_checks(raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
-    """The ten checks as one frame of results (no check time yet)."""
-    trips, orders, items = staged["trips"], staged["orders"], staged["order_items"]
-    reviews, payments = staged["reviews"], staged["payments"]
-    customers, products = staged["customers"], staged["products"]
-    orphan = items.join(orders.select("order_id"), "order_id", "left_anti")
-    dup_orders = reviews.groupBy("order_id").count().where(F.col("count") > 1)
-    bad_state = ~F.col("customer_state").isin(*STATE_CODES)
-    bad_list = F.array_join(F.array_sort(F.collect_set(F.when(bad_state, F.col("customer_state")))), ",")
     results = [
-        _retention(Check("trips", "cleaning_retention_pct", "warn", 95), raw["trips"], trips),
-        _violations(Check("trips", "no_negative_fares", "error", 0), trips, F.col("fare_amount") < 0),
-        _violations(Check("trips", "date_window_2024_01", "error", 0), trips,
-                    (F.col("pickup_date") < F.lit("2024-01-01").cast("date"))
-                    | (F.col("pickup_date") >= F.lit("2024-02-01").cast("date"))),
-        _violations(Check("trips", "trip_duration_in_range", "error", 0), trips,
-                    (F.col("trip_duration_min") < 1) | (F.col("trip_duration_min") > 240)),
-        _retention(Check("orders", "orders_retention_pct", "warn", 99), raw["orders"], orders),
-        _row(Check("order_items", "orphan_items_count", "error", 0), orphan, F.count(F.lit(1)), F.col("_m") == 0),
-        _row(Check("reviews", "duplicate_reviews_per_order", "error", 0), dup_orders, F.count(F.lit(1)),
-             F.col("_m") == 0),
-        _violations(Check("payments", "no_zero_payments", "error", 0), payments, F.col("payment_total") <= 0),
-        _row(Check("customers", "invalid_state_codes", "warn", 0), customers,
-             F.count_if(F.coalesce(bad_state, F.lit(False))), F.col("_m") == 0,
-             F.concat(F.lit("Invalid: "), F.when(bad_list != "", bad_list).otherwise(F.lit("none")))),
-        _row(Check("products", "missing_english_category", "info", 100), products,
-             F.count_if(F.col("category_en").isNull()), F.col("_m") < 100),
+        ("trips", "cleaning_retention_pct", "warn", *at_least(_share(trips["rows"], trips_raw), 95), kept(trips["rows"], trips_raw)),
+        ("trips", "no_negative_fares", "error", *at_most(trips["negative"]), None),
+        ("trips", "date_window_2024_01", "error", *at_most(trips["outside"]), None),
+        ("trips", "trip_duration_in_range", "error", *at_most(trips["long"]), None),
+        ("orders", "orders_retention_pct", "warn", *at_least(_share(staged_orders, orders_raw), 99), kept(staged_orders, orders_raw)),
+        ("order_items", "orphan_items_count", "error", *at_most(orphans), None),
+        ("reviews", "duplicate_reviews_per_order", "error", *at_most(repeated), None),
+        ("payments", "no_zero_payments", "error", *at_most(unpaid), None),
+        ("customers", "invalid_state_codes", "warn", *at_most(states["bad"]), f"Invalid: {','.join(states['codes']) or 'none'}"),
+        ("products", "missing_english_category", "info", untranslated < 100, untranslated, 100, None),
     ]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    rows = [(*r[:4], None if r[4] is None else Decimal(r[4]), Decimal(r[5]), r[6]) for r in results]
+    return spark.createDataFrame(rows, RESULT_DDL)
 
 
 def quality_report(results: DataFrame) -> DataFrame:

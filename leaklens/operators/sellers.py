@@ -71,6 +71,24 @@ def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def mark_repeat_buyers(purchases: DataFrame, people: DataFrame) -> DataFrame:
+    """Adds ``is_repeat`` to purchases (order_id, customer_unique_id), by ``repeat_customers``.
+
+    People with more than a thousandth of all repeat orders, at most a thousand, are looked up by broadcast.
+    Their purchases, and those without a person, go through the join of all others under their order id, so
+    that no task gets all of them.
+    """
+    repeats = session.materialize(people.where("is_repeat").select("customer_unique_id", "lifetime_orders"))
+    frequent = F.col("lifetime_orders") > (repeats.agg(F.sum("lifetime_orders")).first()[0] or 0) / 1000
+    known = F.broadcast(repeats.where(frequent).select("customer_unique_id", F.lit(True).alias("_frequent")))
+    apart = F.col("_frequent").isNotNull() | F.col("customer_unique_id").isNull()
+    others = repeats.where(~frequent).select(F.col("customer_unique_id").alias("_key"), F.lit(False).alias("_apart"), F.lit(True).alias("_other"))
+    keyed = purchases.join(known, "customer_unique_id", "left").withColumns(
+        {"_apart": apart, "_key": F.when(apart, F.col("order_id")).otherwise(F.col("customer_unique_id"))})
+    return keyed.join(others, ["_key", "_apart"], "left").withColumn(
+        "is_repeat", F.coalesce("_frequent", "_other", F.lit(False))).drop("_key", "_apart", "_frequent", "_other")
+
+
 def seller_repeat_loss(orders: DataFrame, items: DataFrame, sellers: DataFrame, reviews: DataFrame,
                        customers: DataFrame, min_orders: int = 50, n: int = 25) -> DataFrame:
     """Revenue each seller loses when late deliveries stop customers from buying again.
@@ -79,18 +97,19 @@ def seller_repeat_loss(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     whole value for each.  A repeat customer has more than one staged order of any status.
     """
     order_value = items.groupBy("order_id").agg(F.sum("item_total").alias("order_value"))
-    delivered = (
+    purchases = (
         _delivered(orders).select("order_id", "customer_id", "is_late")
         .join(order_value, "order_id")
         .join(customers.select("customer_id", "customer_unique_id"), "customer_id", "left")
-        .join(repeat_customers(orders, customers).select("customer_unique_id", "is_repeat"),
-              "customer_unique_id", "left")
+    )
+    delivered = (
+        mark_repeat_buyers(purchases, repeat_customers(orders, customers))
         .join(reviews.select("order_id", "review_score", "is_negative"), "order_id", "left")
     )
     grain = items.select("order_id", "seller_id").distinct().join(delivered, "order_id")
     late = F.coalesce(F.col("is_late"), F.lit(False))
     on_time = F.col("is_late") == F.lit(False)
-    repeat = F.coalesce(F.col("is_repeat"), F.lit(False))
+    repeat = F.col("is_repeat")
     per_seller = (
         grain.groupBy("seller_id").agg(
             F.count(F.lit(1)).alias("total_orders"),

@@ -68,21 +68,23 @@ def latest_reviews(raw: DataFrame, orders: DataFrame) -> DataFrame:
     """Latest valid (score 1-5) review per surviving order, with comment and sentiment flags.
 
     "Latest" is the maximum of a struct led by the review time and then the review id, so the pick
-    is one hash aggregate with a map-side partial step instead of a sort per order.
+    is one hash aggregate with a map-side partial step instead of a sort per order.  Comments are
+    reduced to a flag first, so their texts are not shuffled.
     """
+    message = F.col("review_comment_message")
+    raw = raw.withColumn("has_comment", F.coalesce(trim_spaces(message) != "", F.lit(False)))
     scored = _surviving(raw.where(F.col("review_score").between(1, 5)), orders)
     best = F.max(F.struct(
         F.coalesce("review_answer_timestamp", "review_creation_date").alias("_t"),
-        "review_id", "review_score", "review_comment_message", "review_creation_date", "review_answer_timestamp",
+        "review_id", "review_score", "has_comment", "review_creation_date", "review_answer_timestamp",
     )).alias("r")
     one = scored.groupBy("order_id").agg(best)
-    msg = F.col("r.review_comment_message")
     return one.select(
         "order_id", F.col("r.review_id").alias("review_id"),
         F.col("r.review_score").cast("tinyint").alias("review_score"),
         F.to_date("r.review_creation_date").alias("review_creation_date"),
         F.col("r.review_answer_timestamp").alias("review_answer_ts"),
-        (msg.isNotNull() & (trim_spaces(msg) != "")).alias("has_comment"),
+        F.col("r.has_comment").alias("has_comment"),
         (F.col("r.review_score") <= 2).alias("is_negative"),
         (F.col("r.review_score") >= 4).alias("is_positive"),
     )

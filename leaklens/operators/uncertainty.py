@@ -3,7 +3,7 @@ predictions, ensemble uncertainty, perturbations and their summaries.
 
 Images are 1 x 8 x 8 pixel arrays in row-major order.  Every per-sample computation is an array
 expression (``transform`` / ``aggregate`` / ``zip_with``) evaluated inside whole-stage code
-generation; per-sample groups (one row per ensemble member) are bounded by the member count.
+generation; the members of an ensemble are scored inside the row.
 Only the log-gamma and digamma functions of the evidential loss, which Spark lacks, run in
 Arrow-batched ``mapInPandas`` tasks.
 """
@@ -154,7 +154,19 @@ def _digamma(x: np.ndarray) -> np.ndarray:
     return out + np.log(x) - 0.5 * inv - series
 
 
-_LGAMMA = np.vectorize(math.lgamma, otypes=[float])
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function of positive numbers: Stirling's series, moved up to 10 where smaller."""
+    x = np.array(x, dtype="float64")
+    out = np.zeros_like(x)
+    while (small := x < 10).any():
+        out[small] -= np.log(x[small])
+        x[small] += 1.0
+    inv = 1.0 / x
+    inv2 = inv * inv
+    series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680 - inv2 / 1188))))
+    return out + (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + series
+
+
 LOSS_TYPE = StructType([StructField("data", DoubleType()), StructField("kl", DoubleType())])
 
 
@@ -168,7 +180,7 @@ def dirichlet_terms(batches):
         y = pdf["label"].to_numpy().astype(int)
         s = a.sum(axis=1)
         data = _digamma(s) - _digamma(a[np.arange(len(a)), y])
-        kl = (_LGAMMA(s) - _LGAMMA(a).sum(axis=1) - math.lgamma(a.shape[1])
+        kl = (log_gamma(s) - log_gamma(a).sum(axis=1) - math.lgamma(a.shape[1])
               + ((a - 1) * (_digamma(a) - _digamma(s)[:, None])).sum(axis=1))
         yield pd.DataFrame({"data": data, "kl": kl})
 
@@ -182,34 +194,34 @@ def evidential_loss(logits: DataFrame, epoch: int = 9, kl_coef: float = 1.0, ann
         "data_term", "kl_term", (F.col("data_term") + kl_coef * w * F.col("kl_term")).alias("loss"))
 
 
-def ensemble_summary(member_probs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: mean probabilities, prediction, confidence, entropy, expected entropy, MI, variance.
+def ensemble_summary(table: DataFrame, keys: list[str], members: str = "members") -> DataFrame:
+    """Per row: mean probabilities, prediction, confidence, entropy, expected entropy, MI, variance.
 
-    ``member_probs`` has one row per (key..., member) with ``probs``; members of a key are gathered
-    into one array (bounded by the member count).
+    ``members`` is a column with one array of class probabilities per member, so nothing is shuffled.
     """
-    g = member_probs.groupBy(*keys).agg(F.collect_list("probs").alias("_m"))
-    m = F.size("_m").cast("double")
+    m = F.size(members).cast("double")
     mean = F.transform(F.sequence(_lit(1), _lit(CLASSES)),
-                       lambda c: F.aggregate("_m", _lit(0.0), lambda a, p: a + F.element_at(p, c)) / m)
-    exp_ent = F.aggregate("_m", _lit(0.0), lambda a, p: a + entropy(p)) / m
-
-    def var_c(c: Column) -> Column:
-        mu = F.aggregate("_m", _lit(0.0), lambda a, p: a + F.element_at(p, c)) / m
-        return F.aggregate("_m", _lit(0.0), lambda a, p: a + (F.element_at(p, c) - mu) * (F.element_at(p, c) - mu)) / (m - 1)
-
-    prob_var = _sum(F.transform(F.sequence(_lit(1), _lit(CLASSES)), var_c)) / CLASSES
-    out = pinned(g, "mean_probs", mean)
-    out = out.select(*keys, "mean_probs", exp_ent.alias("expected_entropy"), prob_var.alias("prob_var"))
+                       lambda c: F.aggregate(members, _lit(0.0), lambda a, p: a + F.element_at(p, c)) / m)
+    out = pinned(table.select(*keys, members), "mean_probs", mean)
+    spread = F.aggregate(members, _lit(0.0), lambda a, p: a + _sum(F.zip_with(p, "mean_probs", lambda x, y: (x - y) * (x - y))))
+    expected = F.aggregate(members, _lit(0.0), lambda a, p: a + entropy(p)) / m
+    out = out.select(*keys, "mean_probs", expected.alias("expected_entropy"), (spread / (m - 1) / CLASSES).alias("prob_var"))
     out = pinned(out, "entropy", entropy(F.col("mean_probs")))
     return out.select(*keys, "mean_probs", first_argmax(F.col("mean_probs")).alias("pred"),
                       F.array_max("mean_probs").alias("confidence"), "entropy", "expected_entropy",
                       (F.col("entropy") - F.col("expected_entropy")).alias("mi"), "prob_var")
 
 
-def ensemble_uncertainty(logits: DataFrame) -> DataFrame:
-    probs = pinned(logits, "probs", softmax(F.col("logits"))).select("sample_id", "label", "probs")
-    return ensemble_summary(probs, ["sample_id", "label"]).select(
+def member_probabilities(images: DataFrame, members: int = MEMBERS) -> DataFrame:
+    """Adds ``members``: the class probabilities of the stand-in members for each row's ``pixels``."""
+    logits = F.array(*(member_logits(F.col("pixels"), F.lit(m)) for m in range(members)))
+    scaled = F.transform("_z", lambda z: F.transform(z, lambda v: F.exp(v - F.array_max(z))))
+    rows = pinned(pinned(images, "_z", logits), "_e", scaled)
+    return pinned(rows, "members", F.transform("_e", lambda e: F.transform(e, lambda v: v / _sum(e)))).drop("_z", "_e")
+
+
+def ensemble_uncertainty(images: DataFrame) -> DataFrame:
+    return ensemble_summary(member_probabilities(images), ["sample_id", "label"]).select(
         "sample_id", "mean_probs", "pred", "confidence", "entropy", "expected_entropy", "mi", "prob_var", "label")
 
 
@@ -303,20 +315,12 @@ def perturb_rotation(images: DataFrame, angles: list[int] = ANGLES) -> DataFrame
     return x.select("sample_id", "angle", renormalize(rotated).alias("pixels"), "label")
 
 
-def score_variants(variants: DataFrame, keys: list[str], members: int = MEMBERS) -> DataFrame:
-    """Ensemble summary of each variant row (keys identify the variant)."""
-    per = variants.select(*keys, F.explode(F.sequence(_lit(0), _lit(members - 1))).alias("member"), "pixels")
-    per = pinned(per, "logits", member_logits(F.col("pixels"), F.col("member")))
-    probs = pinned(per, "probs", softmax(F.col("logits"))).select(*keys, "probs")
-    return ensemble_summary(probs, keys)
-
-
 def robustness_curves(images: DataFrame, seed: int = 42) -> DataFrame:
     noise = perturb_noise(images, NOISE_LEVELS, seed).select(
         "sample_id", F.lit("noise").alias("kind"), F.col("sigma").alias("level"), "pixels")
     rot = perturb_rotation(images, ANGLES).select(
         "sample_id", F.lit("rotation").alias("kind"), F.col("angle").cast("double").alias("level"), "pixels")
-    scored = score_variants(noise.unionByName(rot), ["sample_id", "kind", "level"])
+    scored = ensemble_summary(member_probabilities(noise.unionByName(rot)), ["sample_id", "kind", "level"])
     return scored.select("sample_id", "kind", "level", "pred", "confidence", "entropy", "mi", "prob_var")
 
 

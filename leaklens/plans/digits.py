@@ -53,7 +53,7 @@ def evidential_loss(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensemble_uncertainty(spark: SparkSession, root: str) -> DataFrame:
-    return uncertainty.ensemble_uncertainty(score_members(spark, root))
+    return uncertainty.ensemble_uncertainty(images(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -148,26 +148,6 @@ def training_curve_summary(spark: SparkSession, root: str) -> DataFrame:
     return training.curve_summary(fit_ensemble(spark, root))
 
 
-def _held_out_probs(held: DataFrame, runs: list, evidential: bool = False) -> DataFrame:
-    parts = []
-    for i, run in enumerate(runs):
-        z = training.logits_of(run.best_theta, F.col("pixels"))
-        d = uncertainty.pinned(held.select("sample_id", "label", "pixels"), "_z", z)
-        probs = (uncertainty.evidential_alpha(F.col("_z")) if evidential else uncertainty.softmax(F.col("_z")))
-        d = uncertainty.pinned(d, "_a", probs)
-        if evidential:
-            d = uncertainty.pinned(d, "_s", F.aggregate("_a", F.lit(0.0), lambda a, v: a + v))
-            d = d.withColumn("probs", F.transform("_a", lambda a: a / F.col("_s"))) \
-                .withColumn("uncertainty", F.lit(float(uncertainty.CLASSES)) / F.col("_s"))
-        else:
-            d = d.withColumn("probs", F.col("_a"))
-        parts.append(d.withColumn("member", F.lit(i)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def digit_uncertainty_study(spark: SparkSession, root: str) -> DataFrame:
     """Train baseline, evidential and ensemble models, compare them on held-out images, and run the
     noise and rotation sweep with the trained ensemble (written under the shared folder)."""
@@ -177,26 +157,20 @@ def digit_uncertainty_study(spark: SparkSession, root: str) -> DataFrame:
     ensemble = training.train(rows, ENSEMBLE_SEEDS)
     for name, runs in (("baseline", baseline), ("evidential", evidential), ("ensemble", ensemble)):
         training.history_frame(spark, runs, with_member=True).write.parquet(session.work_path(spark, f"{name}_history"))
-    held = rows.where(F.col("is_val"))
-    correct = (uncertainty.first_argmax(F.col("probs")) == F.col("label")).cast("double")
-    base = _held_out_probs(held, baseline).agg(
-        F.avg(correct).alias("accuracy"), F.avg(uncertainty.entropy(F.col("probs"))).alias("mean_entropy")).select(
-        F.lit("baseline").alias("method"), "accuracy", "mean_entropy", F.lit(None).cast("double").alias("mean_mi"),
-        F.lit(None).cast("double").alias("mean_uncertainty"))
-    evi = _held_out_probs(held, evidential, evidential=True).agg(
-        F.avg(correct).alias("accuracy"), F.avg(uncertainty.entropy(F.col("probs"))).alias("mean_entropy"),
-        F.avg("uncertainty").alias("mean_uncertainty")).select(
-        F.lit("evidential").alias("method"), "accuracy", "mean_entropy", F.lit(None).cast("double").alias("mean_mi"),
-        "mean_uncertainty")
-    ens_rows = uncertainty.ensemble_summary(_held_out_probs(held, ensemble).select("sample_id", "label", "probs"),
-                                            ["sample_id", "label"])
-    ens = ens_rows.agg(F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy"),
-                       F.avg("entropy").alias("mean_entropy"), F.avg("mi").alias("mean_mi")).select(
-        F.lit("ensemble").alias("method"), "accuracy", "mean_entropy", "mean_mi",
-        F.lit(None).cast("double").alias("mean_uncertainty"))
-    sweep = robustness_sweep(held, ensemble)
-    sweep.write.parquet(session.work_path(spark, "ensemble_robustness"))
-    return base.unionByName(evi).unionByName(ens)
+    held = rows.where("is_val").select("sample_id", "label", "pixels")
+    methods = []
+    for method, runs, measures in (
+        ("baseline", baseline, {"mean_entropy": "entropy"}),
+        ("evidential", evidential, {"mean_entropy": "entropy", "mean_uncertainty": "uncertainty"}),
+        ("ensemble", ensemble, {"mean_entropy": "entropy", "mean_mi": "mi"}),
+    ):
+        scored = ensembles.score(held, [run.best_theta for run in runs], evidential=method == "evidential")
+        correct = (F.col("pred") == F.col("label")).cast("double")
+        means = scored.agg(F.avg(correct).alias("accuracy"), *(F.avg(measure).alias(mean) for mean, measure in measures.items()))
+        methods.append(means.select(F.lit(method).alias("method"), "*"))
+    robustness_sweep(held, ensemble).write.parquet(session.work_path(spark, "ensemble_robustness"))
+    found = methods[2].unionByName(methods[1], allowMissingColumns=True).unionByName(methods[0], allowMissingColumns=True)
+    return found.select("method", "accuracy", "mean_entropy", "mean_mi", "mean_uncertainty")
 
 
 def robustness_sweep(imgs: DataFrame, runs: list, seed: int = SEED) -> DataFrame:
@@ -205,16 +179,7 @@ def robustness_sweep(imgs: DataFrame, runs: list, seed: int = SEED) -> DataFrame
         "sample_id", F.lit("noise").alias("kind"), F.col("sigma").alias("level"), "pixels")
     rot = uncertainty.perturb_rotation(imgs.select("sample_id", "pixels", "label"), uncertainty.ANGLES).select(
         "sample_id", F.lit("rotation").alias("kind"), F.col("angle").cast("double").alias("level"), "pixels")
-    variants = noise.unionByName(rot)
-    keys = ["sample_id", "kind", "level"]
-    parts = []
-    for run in runs:
-        d = uncertainty.pinned(variants, "_z", training.logits_of(run.best_theta, F.col("pixels")))
-        parts.append(uncertainty.pinned(d, "probs", uncertainty.softmax(F.col("_z"))).select(*keys, "probs"))
-    probs = parts[0]
-    for p in parts[1:]:
-        probs = probs.unionByName(p)
-    return uncertainty.ensemble_summary(probs, keys).select(*keys, "pred", "confidence", "entropy", "mi", "prob_var")
+    return ensembles.score(noise.unionByName(rot), [run.best_theta for run in runs]).drop("mean_probs")
 
 
 def digit_ensemble_scoring(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ import logging
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -161,9 +161,10 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_checks(spark: SparkSession, root: str, results_path: str) -> DataFrame:
     """Run the ten checks, append them with their check time; returns the rows just appended."""
-    frames = all_staged(spark, root)
-    raws = {"trips": taxi.raw_trips(spark, root), "orders": raw(spark, root, "shop_orders")}
-    results = session.materialize(quality.staging_checks(raws, frames))
+    seen = Observation("raw trips")
+    counted = taxi.raw_trips(spark, root).observe(seen, F.count(F.lit(1)).alias("rows"))
+    frames = staged(spark, root) | {"trips": taxi.clean_month(counted)}
+    results = quality.staging_checks(spark, frames, {"trips": lambda: seen.get["rows"], "orders": raw(spark, root, "shop_orders").count})
     # Stamped after the checks have run, however long they took.
     results = session.materialize(results.withColumn("checked_at", F.localtimestamp()))
     results.write.mode("append").parquet(results_path)
@@ -185,9 +186,10 @@ def recent_results(spark: SparkSession, results_path: str, as_of=None, minutes:
 
 
 def dq_report(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
+    """Run the checks and report what was checked in the five minutes before ``as_of`` (default: their end)."""
     results_path = location or session.work_path(spark, "dq_results")
-    run_checks(spark, root, results_path)
-    return quality.quality_report(recent_results(spark, results_path, as_of))
+    checked = run_checks(spark, root, results_path)
+    return quality.quality_report(recent_results(spark, results_path, as_of or checked.agg(F.max("checked_at")).first()[0]))
 
 
 # --- reports -----------------------------------------------------------------------------------------

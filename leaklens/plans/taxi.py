@@ -40,8 +40,12 @@ def raw_zones(spark: SparkSession, root: str) -> DataFrame:
     return loaders.read_table(spark, root, "taxi_zones")
 
 
+def clean_month(raw: DataFrame) -> DataFrame:
+    return trips.clean_trips(raw, MONTH_START, MONTH_END)
+
+
 def valid_trips(spark: SparkSession, root: str) -> DataFrame:
-    return trips.clean_trips(raw_trips(spark, root), MONTH_START, MONTH_END)
+    return clean_month(raw_trips(spark, root))
 
 
 def month_marts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -2,18 +2,26 @@
 
 ``load_parquet_conformed`` lands a glob of files whose column names or types drift between
 releases: names are matched case-insensitively, missing columns become NULL, extra columns are
-dropped, and column order and types follow the declaration.  Each distinct file schema is read
-once and the parts are combined with ``unionByName``, so the load stays one parallel columnar scan.
+dropped, and column order and types follow the declaration.  Spark reads and merges the file schemas in
+parallel on the executors.  Only where types conflict are the files halved until each half agrees, so
+a few changes of type among many files take few steps; files with equal schemas share one scan.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaklens.sources import schemas
 
+#: What Spark reports when file schemas can't be merged.
+CONFLICT = "CANNOT_MERGE_SCHEMAS"
+
 
 def conform(df: DataFrame, target: StructType) -> DataFrame:
     """Select the target columns by case-insensitive name, casting; absent ones become NULL."""
@@ -28,23 +36,33 @@ def conform(df: DataFrame, target: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _agreeing(spark: SparkSession, files: list[str]) -> list[tuple[StructType, list[str]]]:
+    """The files in groups whose schemas can be merged, each with its merged schema."""
+    try:
+        return [(spark.read.option("mergeSchema", True).parquet(*files).schema, files)]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(files) == 1 or CONFLICT not in str(error):
+            raise
+    half = len(files) // 2
+    return _agreeing(spark, files[:half]) + _agreeing(spark, files[half:])
+
+
 def load_parquet_conformed(spark: SparkSession, paths: list[str] | str, target: StructType) -> DataFrame:
     """Read one or more Parquet paths and conform each to ``target`` before combining."""
-    if isinstance(paths, str):
-        paths = [paths]
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        files = spark.read.parquet(p).inputFiles() or [p]
-        for f in files:
-            key = spark.read.parquet(f).schema.simpleString()
-            groups.setdefault(key, []).append(f)
-    if not groups:
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
         return spark.createDataFrame([], target)
-    parts = [conform(spark.read.parquet(*files), target) for files in groups.values()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    try:
+        return conform(spark.read.option("mergeSchema", True).parquet(*paths), target)
+    except (PySparkException, Py4JJavaError) as error:
+        if CONFLICT not in str(error):
+            raise
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    files = sorted(spark.read.schema(target).parquet(*paths).inputFiles())
+    for schema, some in _agreeing(spark, files):
+        groups.setdefault(schema.simpleString(), (schema, []))[1].extend(some)
+    parts = [conform(spark.read.schema(schema).parquet(*some), target) for schema, some in groups.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_csv(spark: SparkSession, path: str, target: StructType | None = None,

@@ -6,17 +6,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leaklens.operators import ensembles, uncertainty
+from leaklens.operators import ensembles, training, uncertainty
 from leaklens.plans import digits
 
 
+def plain_logits(theta, row):
+    """Logits of a network, unit by unit."""
+    first, bias, second, last = training.layers(theta)
+    inner = [max(0.0, sum(w * p for w, p in zip(first[:, h], row, strict=True)) + bias[h]) for h in range(training.HIDDEN)]
+    return [float(sum(w * a for w, a in zip(second[:, c], inner, strict=True)) + last[c]) for c in range(training.CLASSES)]
+
+
 def test_scores_equal_the_column_expressions(spark):
     rng = np.random.default_rng(1)
-    members = [rng.normal(size=8 * 10 + 10) for _ in range(5)]
     x = rng.normal(size=(20, 8))
+    members = [training.starting_weights(seed, 8) + 0.1 for seed in range(5)]
     rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id int, pixels array<double>")
-    logits = [(i, (row @ m[:-10].reshape(8, 10) + m[-10:]).tolist()) for i, row in enumerate(x) for m in members]
-    probs = spark.createDataFrame(logits, "id int, z array<double>").select("id", uncertainty.softmax(F.col("z")).alias("probs"))
+    logits = [(i, [plain_logits(theta, row) for theta in members]) for i, row in enumerate(x)]
+    probs = spark.createDataFrame(logits, "id int, z array<array<double>>").select("id", F.transform("z", uncertainty.softmax).alias("members"))
     want = {r.id: r for r in uncertainty.ensemble_summary(probs, ["id"]).collect()}
     found = ensembles.score(rows, members).collect()
     assert len(found) == 20
@@ -36,3 +43,48 @@ def test_most_test_digits_are_recognised(spark, data_root, folder, tmp_path):
     assert np.allclose(np.stack(found["mean_probs"]).sum(axis=1), 1)
     assert (found["mi"] <= found["entropy"]).all() and (found["entropy"] <= np.log(10) + 1e-9).all()
     assert spark.read.parquet(f"{tmp_path}/history").select("member").distinct().count() == 5
+
+
+def test_backpropagation_gives_the_slopes_of_the_loss():
+    rng = np.random.default_rng(2)
+    theta, x, y = training.starting_weights(1, 6), rng.normal(size=(9, 6)), rng.integers(0, 10, 9)
+    for terms in (training._softmax_terms, lambda z, y: training._evidential_terms(z, y, 0.5)):
+        inner, z = training.forward(theta, x)
+        slopes = training.backward(theta, x, inner, terms(z, y)[1])
+        for place in rng.integers(0, len(theta), 40):
+            step = np.zeros_like(theta)
+            step[place] = 1e-6
+            above, below = (terms(training.forward(theta + s, x)[1], y)[0].sum() for s in (step, -step))
+            assert abs((above - below) / 2e-6 - slopes[place]) < 1e-4
+
+
+def test_sums_are_added_in_levels(spark):
+    parts = spark.createDataFrame([(m, p, [float(p), m + 0.5]) for m in range(2) for p in range(600)], training.PASS_DDL)
+    found = training.add_up(parts, 600)
+    assert {r.model: r.sums for r in found.collect()} == {m: [600 * 599 / 2, 600 * (m + 0.5)] for m in range(2)}
+    assert found._jdf.queryExecution().logical().toString().count("FlatMapGroupsInPandas") == 3
+
+
+def linear_hits(x, y, held, wanted):
+    """Held-out images that a linear softmax model gets right, stopped where its held-out loss is least."""
+    w, m, v, best = np.zeros((x.shape[1] + 1, 10)), 0.0, 0.0, (np.inf, 0)
+    x, held = (np.hstack([part, np.ones((len(part), 1))]) for part in (x, held))
+    for t in range(1, 31):
+        g = x.T @ training._softmax_terms(x @ w, y)[1] / len(x)
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        w = w - 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        best = min(best, (training._softmax_terms(held @ w, wanted)[0].mean(), ((held @ w).argmax(axis=1) == wanted).sum()))
+    return best[1]
+
+
+def test_hidden_layer_beats_a_linear_model(spark, data_root):
+    known = ensembles.normalized(spark.read.parquet(os.path.join(data_root, "sf0.1", "digit_images.parquet"))).where("label is not null")
+    hits, linear = 0, 0
+    for fold in range(3):
+        rows = known.select("pixels", "label", (F.col("image_id") % 3 == fold).alias("is_val"))
+        run, = training.train(rows, [42], features=784)
+        table = rows.toPandas()
+        x, y, val = np.stack(table["pixels"]), table["label"].to_numpy(int), table["is_val"].to_numpy(bool)
+        hits += (training.probabilities(run.best_theta, x[val]).argmax(axis=1) == y[val]).sum()
+        linear += linear_hits(x[~val], y[~val], x[val], y[val])
+    assert hits > linear

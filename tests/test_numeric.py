@@ -1,10 +1,16 @@
-"""Ratios round half away from zero, exactly."""
+"""Ratios round half away from zero, exactly; special functions match the standard library."""
 
+import math
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from statistics import NormalDist
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from leaklens.functions import numeric
 from leaklens.functions.numeric import ratio
+from leaklens.operators import uncertainty
 
 
 @pytest.mark.parametrize("digits", [2, 4])
@@ -18,3 +24,17 @@ def test_ratio_matches_exact_arithmetic(spark, digits):
         for i, (n, d) in enumerate(pairs):
             want = (Decimal(n) / Decimal(d)).quantize(Decimal(1).scaleb(-digits), ROUND_HALF_UP) if n is not None and d else None
             assert got[i] == want, (n, d)
+
+
+def test_normal_quantile_needs_no_python_and_matches(spark):
+    probabilities = [1e-300, 1e-12, 1e-4, 0.05, 0.074, 0.075, 0.3, 0.5, 0.7, 0.925, 0.93, 0.999, 1 - 1e-12]
+    table = spark.createDataFrame([(p,) for p in [*probabilities, 0.0, 1.0, -1.0]], "p double")
+    found = table.select("p", numeric.normal_quantile(F.col("p")).alias("z"))
+    for p, z in found.collect():
+        assert abs(z - NormalDist().inv_cdf(p)) < 1e-9 if 0 < p < 1 else math.isnan(z)
+    assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_log_gamma_matches():
+    x = np.array([1e-3, 0.5, 1.0, 2.0, 3.7, 9.99, 10.0, 500.0])
+    assert np.allclose(uncertainty.log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-13, atol=1e-13)

@@ -55,3 +55,13 @@ def test_quartiles_of_few_and_many_sellers(spark):
         found = sellers.seller_repeat_loss(orders, items, states, reviews, customers, min_orders=1)
         want = [part + 1 for part in range(4) for _ in range(total // 4 + (part < total % 4))]
         assert [r.leak_quartile for r in found.orderBy("seller_id").collect()] == want
+
+
+def test_repeat_buyers_are_marked_however_frequent(spark):
+    # Made-up purchases: one person has most of them, some have no person.
+    people = [("everywhere", 5000)] + [(f"p{i}", i % 3 + 1) for i in range(900)]
+    table = spark.createDataFrame(people, "customer_unique_id string, lifetime_orders int").selectExpr("*", "lifetime_orders > 1 is_repeat")
+    bought = [(f"o{i}", "everywhere" if i % 2 else None if i % 5 == 0 else f"p{i % 1000}") for i in range(3000)]
+    found = sellers.mark_repeat_buyers(spark.createDataFrame(bought, "order_id string, customer_unique_id string"), table).collect()
+    known = dict(people)
+    assert sorted((r.order_id, r.is_repeat) for r in found) == sorted((o, known.get(p, 0) > 1) for o, p in bought)

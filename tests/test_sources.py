@@ -31,3 +31,17 @@ def test_conform_matches_names_case_insensitively(spark):
     target = StructType([StructField("id", IntegerType()), StructField("name", StringType())])
     row = loaders.conform(df, target).first()
     assert row.asDict() == {"id": 7, "name": None}
+
+
+def test_files_of_conflicting_types_are_conformed_together(spark, tmp_path):
+    # Made-up releases of one table: the id changes its type twice, a column its case, and one goes missing.
+    releases = ["1 ID, 'a' Name", "2L id, 'b' name", "'3' id, 'c' name", "'4' id, 'd' NAME, 0 extra", "5 id"]
+    for i, release in enumerate(releases):
+        spark.sql(f"select {release}").write.parquet(str(tmp_path / f"part={i}"))
+    paths = [str(tmp_path / f"part={i}") for i in range(len(releases))]
+    target = StructType([StructField("id", IntegerType()), StructField("name", StringType())])
+    found = loaders.load_parquet_conformed(spark, paths, target)
+    assert found.schema == target
+    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, None)]
+    assert loaders.load_parquet_conformed(spark, paths[2:4], target).count() == 2
+    assert loaders.load_parquet_conformed(spark, [], target).count() == 0
