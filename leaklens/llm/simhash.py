@@ -29,6 +29,9 @@ from leaklens.session import materialize
 #: Seed of the shingle hash, and shingles hashed at once, which bounds memory for very long texts.
 SEED, AT_ONCE = 42, 1 << 16
 
+#: Keys of surplus rows that are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
 
 def text_fingerprint(text: str | None, shingle: int) -> int:
     """SimHash of a text as a signed 64-bit number.
@@ -133,6 +136,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     stays = (F.col("id_key") == F.col("first.id_key")) & (F.col("row_key") == F.col("first.row_key"))
     rows = found.join(firsts, "root").select(*keys, stays.alias("stays")).groupBy(*keys).agg(F.max("stays").alias("stays"), F.count("*").alias("n"))
     apart = materialize(rows.where("not stays or n > 1").select(*keys, "stays"))
+    if apart.count() <= BROADCAST_ROWS:  # texts then stay where they are
+        apart = F.broadcast(apart)
     keyed = docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in keys.items()))
     single = keyed.join(apart, list(keys), "left_anti").select("document.*")
     repeated = apart.where("stays")
