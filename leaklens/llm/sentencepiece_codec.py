@@ -5,10 +5,10 @@ segmentation from it: normaliser, the mark that stands for a space, piece scores
 merges ranked by score (BPE models), and bytes for characters outside the vocabulary.  ``encode`` adds
 token ids to a table and ``decode`` turns ids back into text.
 
-Two checks guard the rebuild.  Every distinct word is decoded again as it enters the cache, so
-``round_trip`` covers all of every text.  The ``sentencepiece`` library itself also encodes the first
-``PARITY_TEXTS`` texts of each batch; where the ids differ the job fails, so a model with an unsupported
-feature never yields wrong ids.
+Every text is held against the ``sentencepiece`` library itself: the normalised form of the text, and the ids
+of each distinct word as it enters the cache (of the whole text where a model's pieces cross words).  Where
+they differ the job fails, so a model with an unsupported feature never yields wrong ids.  Each distinct
+word is also decoded again, so ``round_trip`` covers all of every text.
 
 Defined results: a null text has null ids, an empty text has no ids, texts of any length are encoded
 whole, rows that repeat are encoded each, and every input column stays (a clash with the output's
@@ -34,8 +34,6 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 SPACE = "▁"
 
-#: Texts of each batch that the sentencepiece library encodes as well.
-PARITY_TEXTS = 8
 #: Texts encoded together, and distinct words kept with their ids in a worker before it starts afresh.
 TOGETHER, CACHED_WORDS = 256, 400_000
 
@@ -165,6 +163,8 @@ class Codec:
         self.words = Tokenizer(self.tokenizer.model)
         self.words.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
         crossing = any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces)
+        # The library puts a mark in front of what it encodes, as each word has one, so words can be compared.
+        self.by_word = model.dummy_prefix and model.mark_spaces and not crossing
         self.word = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
         self.forget()
 
@@ -177,6 +177,11 @@ class Codec:
     def learn(self, words: list[str]) -> None:
         """Encode words not seen before, with all threads the worker may use, and decode them again."""
         found = [e.ids for e in self.words.encode_batch_fast(words, add_special_tokens=False)]
+        if self.by_word:
+            plain = [w.removeprefix(SPACE).replace(SPACE, " ") for w in words]
+            wanted = self.reference.encode(plain, num_threads=1)
+            # Nothing is encoded of an empty text, so the mark alone is looked up.
+            self.compare(words, found, [ids if p else [self.reference.piece_to_id(SPACE)] for p, ids in zip(plain, wanted, strict=True)])
         back = self.words.decode_batch(found, skip_special_tokens=False)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
@@ -188,8 +193,9 @@ class Codec:
         """Token ids of each text, and whether they decode to the normalised text."""
         if len(self.known) > CACHED_WORDS:
             self.forget()
-        clean = self.tokenizer.normalizer.normalize_str
-        split = [self.word.findall(clean(t)) if t else [] for t in texts]
+        clean = [self.tokenizer.normalizer.normalize_str(t) if t else "" for t in texts]
+        self.compare(texts, clean, [self.reference.normalize(t) if t else "" for t in texts])
+        split = [self.word.findall(t) for t in clean]
         per_text = np.fromiter(map(len, split), np.int64, len(split))
         spread = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
         distinct = spread.dictionary.to_pylist()
@@ -205,11 +211,11 @@ class Codec:
         offsets = pa.array(total[word_ends].astype(np.int32), mask=np.append(missing, False))
         return pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(np.diff(wrong) == 0, mask=missing)
 
-    def check(self, texts: list[str | None], ids: pa.ListArray) -> None:
-        """Fail if the sentencepiece library encodes one of the first texts otherwise."""
-        for text, own in zip(texts[:PARITY_TEXTS], ids[:PARITY_TEXTS].to_pylist(), strict=True):
-            if text is not None and self.reference.encode(text) != own:
-                raise ValueError(f"the rebuilt tokenizer disagrees with the model on {text[:200]!r}")
+    def compare(self, texts: list[str | None], own: list, wanted: list) -> None:
+        """Fail if the sentencepiece library gives another result for one of the texts."""
+        if own != wanted:
+            wrong = next(t for t, a, b in zip(texts, own, wanted, strict=True) if a != b)
+            raise ValueError(f"the rebuilt tokenizer disagrees with the model on {wrong[:200]!r}")
 
 
 @lru_cache(maxsize=1)
@@ -233,8 +239,8 @@ def encode(table: DataFrame, model_path: str, text: str = "text", output: str =
         for start in range(0, max(1, len(column)), TOGETHER):
             texts = column[start : start + TOGETHER].to_pylist()
             ids, same = codec.encode(texts)
-            if start == 0:
-                codec.check(texts, ids)
+            if not codec.by_word:
+                codec.compare(texts, ids.to_pylist(), [None if t is None else codec.reference.encode(t) for t in texts])
             parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
         return pa.concat_arrays(parts)
 
