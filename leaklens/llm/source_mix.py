@@ -5,14 +5,15 @@ entropy balancing takes those that meet the target and stay closest, in relative
 document once.  They have the form ``exp(tilt * size)``, up to the most copies allowed, with one tilt for
 each source: the solution of a convex problem in one unknown, which Newton's method finds.  The rates are
 then rounded to whole copies, largest documents first, each size making up for what the ones before it
-left over, so a source ends within a few words of its target.
+left over, so a source ends within a few words of its target (within 0.05% if its documents have more than
+``SIZES_TOGETHER`` different sizes, as each run of so many is rounded on its own).
 
 All sums run in Spark over (source, size) counts.  The driver holds one number per source, so sources
 should be named collections, not thousands of hosts.
 
 Defined results: a null text has no words and is never taken; documents without words likewise; rows with
-a null source form a source of their own, the last one; rows that repeat an id get the same number of
-copies, so a mix with such rows may pass its target.  The same input always gives the same mix.
+a null source form a source of their own, the last one; rows that repeat an id or have none are drawn each
+on its own.  The same input always gives the same mix.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Documents of one source and size that are ranked together when some of them get one copy more.
 RANKED_TOGETHER = 10_000
+#: Sizes of one source that are rounded one after the other.
+SIZES_TOGETHER = 1000
 
 
 def words(text: Column) -> Column:
@@ -107,7 +110,8 @@ def solve_tilts(cells: DataFrame, sizes: dict[str | None, int], targets: dict[st
 
 def _whole_copies(cells: DataFrame, most: int) -> DataFrame:
     """Copies that all documents of one source and size get together (``copies``)."""
-    listed = cells.groupBy("source").agg(
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.col("size").desc()))
+    listed = cells.withColumn("run", F.floor((rank - 1) / SIZES_TOGETHER)).groupBy("source", "run").agg(
         F.sort_array(F.collect_list(F.struct("size", "documents", "rate")), asc=False).alias("cells")
     )
 
@@ -125,11 +129,15 @@ def _planned(docs: DataFrame, keep: Column, doc_id: str, text: str, source: str,
     """``keep`` of every document with its size, its source's size and target, its rate and copies."""
     sized = docs.select(
         keep.alias("document"),
-        F.xxhash64(F.col(f"`{doc_id}`")).alias("draw"),
+        F.xxhash64(*(F.col(f"`{c}`") for c in (doc_id, text, source))).alias("draw"),
         F.col(f"`{source}`").cast("string").alias("source"),
         words(F.col(f"`{text}`").cast("string")).alias("size"),
     )
     narrow = materialize(sized.select("draw", "source", "size"))
+    if not narrow.groupBy("draw").count().where("count > 1").isEmpty():
+        # Equal rows are numbered, so that each has its own draw; which is which makes no difference.
+        number = F.row_number().over(Window.partitionBy("draw").orderBy("size"))
+        sized, narrow = sized.withColumn("draw", F.xxhash64("draw", number)), materialize(narrow.withColumn("draw", F.xxhash64("draw", number)))
     cells = materialize(narrow.groupBy("source", "size").agg(F.count("*").alias("documents")))
     sizes = {name: total for name, total in cells.groupBy("source").agg(F.sum(F.col("size") * F.col("documents"))).collect()}
     if not sizes:

@@ -63,6 +63,43 @@ def test_every_passage_of_51_words_is_found(spark):
     assert found == {(i + 1000, i) for i in range(500)}
 
 
+def test_cuts_move_with_the_text_and_leave_no_long_chunk():
+    text = np.frombuffer(prose(70, 4000).encode(), np.uint8)
+    cuts = chunk_dedup.cut_points(text)
+    assert np.diff(cuts, prepend=0, append=len(text)).max() <= chunk_dedup.LONGEST + 1
+    moved = chunk_dedup.cut_points(np.append(np.frombuffer(b"inserted in front ", np.uint8), text)) - 18
+    assert set(cuts[cuts > 200]) == set(moved[moved > 200])
+    smallest = [min(range(i, i + chunk_dedup.LONGEST), key=lambda j: (gear(text, j), j)) + 1 for i in range(500)]
+    assert sorted(set(smallest)) == [c for c in cuts.tolist() if c <= max(smallest)]
+
+
+def gear(data, at):
+    """Rolling hash of the 16 bytes up to a place."""
+    value = 0
+    for byte in data[max(0, at - 15) : at + 1].tolist():
+        value = (2 * value + int(chunk_dedup.GEAR[byte])) % 2**32
+    return value
+
+
+def test_passages_match_a_plain_comparison(spark):
+    rng = random.Random(80)
+    shared = [prose(81 + i, 60) for i in range(6)]
+    rows = []
+    for i in range(60):
+        rows.append((i, " ".join(x for n in range(3) for x in (prose(1000 + 3 * i + n, rng.randint(5, 40)), rng.choice([*shared, ""]))), "a"))
+    found = {}
+    for r in chunk_dedup.repeated_passages(frame(spark, rows)).collect():
+        assert r.words >= 20 and rows[r.doc_id][1][r.start : r.end] == rows[r.first_doc_id][1][r.first_start : r.first_start + r.end - r.start]
+        found.setdefault(r.doc_id, []).append((r.start, r.end))
+    for i, text, _ in rows:
+        for passage in shared:
+            if passage in text and any(passage in earlier for _, earlier, _ in rows[:i]):
+                middle = text.index(passage) + len(passage) // 2
+                assert any(start <= middle < end for start, end in found[i])
+        for start, end in found.get(i, []):
+            assert any(text[start:end] in earlier for _, earlier, _ in rows[:i])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (2, 1)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
@@ -111,6 +148,26 @@ def test_token_ids_match_the_model_and_decode(spark, model):
         sentencepiece_codec.encode(rows, model, output="digest")
 
 
+def test_a_wrong_id_in_any_text_fails(model):
+    with open(model, "rb") as file:
+        codec = sentencepiece_codec.Codec(file.read())
+    texts = [prose(i, 5) for i in range(90, 130)]
+    codec.encode(texts)
+    codec.forget()
+
+    class Wrong:
+        """A library that disagrees on one word of the last text."""
+
+        normalize = codec.reference.normalize
+
+        def encode(self, words, **options):
+            return [[0] if w == texts[-1].split()[2] else ids for w, ids in zip(words, own.encode(words), strict=True)]
+
+    own, codec.reference = codec.reference, Wrong()
+    with pytest.raises(ValueError, match="disagrees"):
+        codec.encode(texts)
+
+
 def test_unigram_model_gives_the_same_ids():
     def field(number, value):
         head = bytes([number << 3 | 2, len(value)]) if isinstance(value, bytes) else bytes([number << 3, value])
@@ -211,3 +268,16 @@ def test_mix_meets_its_targets(spark):
 
 def test_targets_stop_at_three_times_the_source():
     assert source_mix.target_words({"a": 10, None: 100, "b": 100}, (5, 2, 1), 3) == {"a": 30.0, "b": 120.0, None: 60.0}
+
+
+def test_equal_and_unnamed_rows_meet_their_target_too(spark):
+    rows = [(None, "one two three four five", "a")] * 2000 + [(7, "one two three four five", "b")] * 1000 + [(i, prose(i, 1 + i % 30), "c") for i in range(900)]
+    plan = source_mix.plan_mix(frame(spark, rows)).groupBy("source_size", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("most"))
+    for r in plan.collect():
+        assert abs(r.taken - r.target) <= 30 and r.most <= 3
+
+
+def test_many_sizes_are_rounded_quickly(spark):
+    cells = spark.range(1, 100_001).selectExpr("'a' source", "id size", "1L documents", "0.4 + id % 7 / 10 rate")
+    taken, wanted = source_mix._whole_copies(cells, 3).agg(F.sum(F.col("copies") * F.col("size")), F.sum(F.col("rate") * F.col("size"))).first()
+    assert abs(taken - float(wanted)) <= 0.0005 * float(wanted)
