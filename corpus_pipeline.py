@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the token ids of their texts."""
-    return sentencepiece_codec.encode(docs, piece_model())
+    """The documents with the token ids of their texts in ``tokens``, or the first free name with more underscores."""
+    output, taken = "tokens", {c.lower() for c in docs.columns}
+    while output in taken:
+        output += "_"
+    return sentencepiece_codec.encode(docs, piece_model(), output=output)
 
 
 STAGES = [
