@@ -35,8 +35,8 @@ WORD = re.compile(r"[^\W\d_]+")
 BUCKETS, STEMS = 1 << 20, (4, 5, 6)
 #: Labelled texts that the machine learns from, and terms that it keeps.
 SAMPLE_ROWS, KEPT_TERMS = 20_000, 2048
-#: Distinct words whose terms a task remembers before it starts afresh.
-CACHED_WORDS = 500_000
+#: Distinct words whose terms a task remembers before it starts afresh, which bounds its memory.
+CACHED_WORDS = 100_000
 
 
 @dataclass
@@ -105,6 +105,8 @@ def score(text: Column, machine: Machine) -> Column:
     known: dict[str, tuple[int, ...]] = {}
 
     def log_odds(text: str | None) -> float:
+        if len(known) > CACHED_WORDS:
+            known.clear()
         found: set[int] = set()
         for word in set(WORD.findall((text or "").lower())):
             terms = known.get(word)
@@ -120,8 +122,6 @@ def score(text: Column, machine: Machine) -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        if len(known) > CACHED_WORDS:
-            known.clear()
         odds = np.array([log_odds(t.as_py()) for t in texts], float)
         return pa.array(1 / (1 + np.exp(-np.clip(odds, -700, 700))))
 
