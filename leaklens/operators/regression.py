@@ -10,7 +10,7 @@ the size of the data reaches the driver; predictions are plain column expression
 Conventions follow the usual lasso definition: minimise ``1/(2n) |y - b0 - X b|^2 + lambda |b|_1``
 with predictors standardised (population scale) inside the fit and coefficients reported on the
 original scale; the penalty grid falls log-linearly from the smallest lambda that zeroes every
-coefficient to 1e-4 of it, ending early once 99.9% of the variance is explained.
+coefficient to 1e-4 of it.
 """
 
 from __future__ import annotations

@@ -57,20 +57,22 @@ def trim(complete: DataFrame) -> DataFrame:
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared films, checkpointed: every later job reuses them, and the fence computation is a
-    ranking plan that would otherwise be re-planned inside each consumer."""
-    return session.materialize(trim(complete_films(raw_films(spark, root))))
+    """Prepared films; logs the rows removed by missing values and by the fences.
 
-
-def iqr_trim(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared films; logs the rows removed by missing values and by the fences."""
+    They are checkpointed: every later job reuses them, and the fence computation is a ranking plan that
+    would otherwise be re-planned inside each consumer.
+    """
     raw = raw_films(spark, root)
     complete = complete_films(raw)
-    out = trim(complete)
-    distinct_n, complete_n, kept_n = (raw.dropDuplicates(["film_id"]).count(), complete.count(), out.count())
+    kept = session.materialize(trim(complete))
+    distinct_n, complete_n, kept_n = raw.select("film_id").distinct().count(), complete.count(), kept.count()
     log.info("film preparation: %d distinct films, %d removed by missing values, %d removed by fences",
              distinct_n, distinct_n - complete_n, complete_n - kept_n)
-    return out
+    return kept
+
+
+def iqr_trim(spark: SparkSession, root: str) -> DataFrame:
+    return prepared(spark, root)
 
 
 def _stages(spark: SparkSession, root: str) -> dict[str, DataFrame]:
