@@ -234,15 +234,20 @@ def encode(table: DataFrame, model_path: str, text: str = "text", output: str =
     content = Path(model_path).read_bytes()
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
-    def encoded(column: pa.Array) -> pa.Array:
-        codec, parts = _codec(content), []
-        for start in range(0, max(1, len(column)), TOGETHER):
-            texts = column[start : start + TOGETHER].to_pylist()
-            ids, same = codec.encode(texts)
-            if not codec.by_word:
-                codec.compare(texts, ids.to_pylist(), [None if t is None else codec.reference.encode(t) for t in texts])
-            parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
-        return pa.concat_arrays(parts)
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(content)
+        try:
+            for column in columns:
+                parts = []
+                for start in range(0, max(1, len(column)), TOGETHER):
+                    texts = column[start : start + TOGETHER].to_pylist()
+                    ids, same = codec.encode(texts)
+                    if not codec.by_word:
+                        codec.compare(texts, ids.to_pylist(), [None if t is None else codec.reference.encode(t) for t in texts])
+                    parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
+                yield pa.concat_arrays(parts)
+        finally:
+            codec.forget()  # the worker lives on and may run other stages, which need the memory
 
     return _add(table, output, encoded(F.col(f"`{text}`").cast("string")))
 
