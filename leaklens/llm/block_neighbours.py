@@ -31,10 +31,22 @@ def to_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scale, np.linalg.norm(vectors - codes * scale[:, None], axis=1)
 
 
+def lowest_ids(vectors: np.ndarray, copies: int) -> np.ndarray:
+    """Positions of the rows, in order, without those that have ``copies`` equal ones before them."""
+    whole = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+    _, group, sizes = np.unique(whole, return_inverse=True, return_counts=True)
+    order = np.argsort(group, kind="stable")
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.sort(order[place < copies])
+
+
 def nearest(
     ids: np.ndarray, queries: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k nearest candidates of each query with their exact distances."""
+    """The k nearest candidates of each query with their exact distances.  Candidates come by ascending id."""
+    # Of equal vectors only the k with the lowest ids, and one for the query itself, can be among the nearest.
+    kept = lowest_ids(others, k + 1)
+    other_ids, others = other_ids[kept], others[kept]
     # Products of codes are whole numbers below 127 * 127 * length, which single precision holds up to 1040 components.
     number = np.float32 if queries.shape[1] <= 1024 else np.float64
     (codes, scale, error), (other_codes, other_scale, other_error) = to_codes(queries), to_codes(others)
@@ -57,7 +69,7 @@ def nearest(
             (heapq.heappush if len(heaps[q]) < k else heapq.heappushpop)(heaps[q], entry)
     found = [(q, c, -far) for q, heap in enumerate(heaps) for far, _, c in heap]
     q, c, distance = zip(*found, strict=True) if found else ((), (), ())
-    return np.array(q, np.int64), np.array(c, np.int64), np.array(distance, float)
+    return np.array(q, np.int64), kept[np.array(c, np.int64)], np.array(distance, float)
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -1,6 +1,7 @@
 """Vector searches, chat formatting and archive audits against plain versions.  All rows are made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -73,3 +74,13 @@ def test_audit_finds_damaged_records(spark):
     }
     assert fixity.compare(whole, whole).count() == 0 and fixity.compare(empty, empty).count() == 0
     assert fixity.compare(empty, copy).count() == len(other)
+
+
+def test_equal_vectors_cost_no_more_than_distinct_ones():
+    rng = np.random.default_rng(3)
+    ids, others = np.arange(8192), np.repeat(rng.normal(size=(2, 64)), 4096, axis=0)
+    began = time.perf_counter()
+    query, found, distance = block_neighbours.nearest(ids[:1024], others[:1024], ids, others, 10)
+    assert time.perf_counter() - began < 10
+    assert not distance.any() and len(query) == 10 * 1024
+    assert all(set(found[query == q]) == set([i for i in range(11) if i != q][:10]) for q in (0, 5, 10, 11, 1023))
