@@ -57,6 +57,9 @@ VALUE = (
 #: Shortest run of characters that is a candidate anywhere.
 LONG = 16
 
+#: Numbers added up in a row before their sums are.
+SUMMED_TOGETHER = 256
+
 #: Plain numbers count only as passwords, as other names with "token" or "auth" in them often hold counts.
 #: The sign is looked for before the name, which takes far longer and is rarely needed then.
 CANDIDATE = (
@@ -67,6 +70,22 @@ CANDIDATE = (
 FEATURES = ("length", "changes", "digits", "covered", "plain_path", "in_path", "credential_before", "credential_after", "harmless_before", "harmless_after")
 
 
+def sums_before(sizes: str) -> Column:
+    """For each number in an array column, the sum of those before it.
+
+    An array is copied whenever it grows, so the numbers are summed in runs of ``SUMMED_TOGETHER``, then the runs.
+    """
+
+    def running(numbers: Column) -> Column:
+        """The sum before each number and, in the end, that of all."""
+        return F.aggregate(numbers, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(sizes)), F.lit(SUMMED_TOGETHER))
+    runs = F.transform(firsts, lambda first: running(F.slice(sizes, first, SUMMED_TOGETHER)))
+    before = F.slice(running(F.transform(runs, lambda run: F.element_at(run, -1))), 1, F.size(firsts))
+    return F.flatten(F.zip_with(runs, before, lambda run, base: F.transform(F.slice(run, 1, F.size(run) - 1), lambda n: n + base)))
+
+
 def find_candidates(docs: DataFrame, text: Column, **keep: Column) -> DataFrame:
     """One row per candidate with the ``keep`` columns: ``start`` in characters, ``found``, and the text ``before`` and ``after``.
 
@@ -76,28 +95,23 @@ def find_candidates(docs: DataFrame, text: Column, **keep: Column) -> DataFrame:
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     searched = docs.select(*(c.alias(name) for name, c in keep.items()), text.alias("text")).where(F.col("text").rlike(CANDIDATE))
     pieces = F.flatten(F.zip_with("between", "matches", lambda gap, match: F.array(gap, match)))
-    cut = searched.select(*keep, between.alias("between"), matches.alias("matches")).withColumn("pieces", pieces)
-    steps = F.zip_with(F.slice("between", 1, F.size("matches")), "matches", lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(
-        steps,
-        start,
-        lambda s, step: F.struct((s["at"] + step["gap"] + step["size"]).alias("at"), F.array_append(s["starts"], s["at"] + step["gap"]).alias("starts")),
-        lambda s: s["starts"],
-    )
+    ends = F.transform(pieces, lambda piece: F.struct(F.left(piece, F.lit(BESIDE)).alias("first"), F.right(piece, F.lit(BESIDE)).alias("last")))
+    gaps = F.slice("between", 1, F.size("matches"))
+    steps = F.zip_with(gaps, "matches", lambda gap, match: F.length(gap) + F.length(match))
+    cut = searched.select(*keep, between.alias("between"), matches.alias("matches")).withColumns({"ends": ends, "steps": steps})
+    starts = F.zip_with(sums_before("steps"), gaps, lambda before, gap: before + F.length(gap))
 
-    def beside(first: Column, last: Column, side: Callable[[Column, Column], Column]) -> Column:
-        """``BESIDE`` characters from one side of some pieces joined, each of which is shortened first."""
-        near = F.transform(F.slice("pieces", first, last - first + 1), lambda piece: side(piece, F.lit(BESIDE)))
-        return side(F.array_join(near, ""), F.lit(BESIDE))
+    def beside(first: Column, last: Column, end: str, side: Callable[[Column, Column], Column]) -> Column:
+        """``BESIDE`` characters from one side of some pieces joined, each of which was shortened before."""
+        return side(F.array_join(F.slice("ends", first, last - first + 1)[end], ""), F.lit(BESIDE))
 
     # Candidate i is piece 2i + 2.  Of two pieces in a row one is a candidate, so 2 * BESIDE of them are long enough.
     rows = F.transform(
         "matches",
         lambda match, i: F.struct(
             match.alias("found"),
-            beside(F.greatest(F.lit(1), 2 * i + 2 - 2 * BESIDE), 2 * i + 1, F.right).alias("before"),
-            beside(2 * i + 3, 2 * i + 2 + 2 * BESIDE, F.left).alias("after"),
+            beside(F.greatest(F.lit(1), 2 * i + 2 - 2 * BESIDE), 2 * i + 1, "last", F.right).alias("before"),
+            beside(2 * i + 3, 2 * i + 2 + 2 * BESIDE, "first", F.left).alias("after"),
         ),
     )
     both = F.inline(F.zip_with(rows, starts, lambda row, at: F.struct(at.alias("start"), row["found"].alias("found"), row["before"].alias("before"), row["after"].alias("after"))))

@@ -1,8 +1,10 @@
 """Operators on document texts against plain versions, with odd rows.  All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -232,6 +234,17 @@ def test_long_names_stand_beside_their_values(spark):
     assert {r.doc_id for r in found if r.found == value and r.label == 1} == {0, 1, 2}
 
 
+def test_texts_with_very_many_candidates(spark):
+    # Invented digests.
+    digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(64_000)]
+    docs = frame(spark, [(1, "é " + " ".join(digests), None)])
+    began = time.perf_counter()
+    found = secret_scan.find_candidates(docs, F.col("text"), doc_id=F.col("doc_id")).select("start", "found", "before", "after").collect()
+    assert time.perf_counter() - began < 40
+    assert [(r.start, r.found) for r in found] == [(2 + 33 * i, d) for i, d in enumerate(digests)]
+    assert found[9].before == (digests[7] + " " + digests[8] + " ")[-48:] and found[9].after == (" " + digests[10] + " " + digests[11])[:48]
+
+
 def test_short_and_punctuated_passwords_are_blanked(spark):
     # Invented passwords; none was ever in use.
     texts = ['password = "Tr0ub4dor3x" not aTr0ub4dor3x', 'pwd: "S3cr3t!pass#2024", then', "DB_PASSWORD=x$9\\E(k)!7q end", "max_tokens = 4096, author: b4tman token = f(x1)"]
