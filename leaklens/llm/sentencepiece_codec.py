@@ -35,7 +35,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 SPACE = "▁"
 
 #: Texts encoded together, and distinct words kept with their ids in a worker before it starts afresh.
-TOGETHER, CACHED_WORDS = 256, 400_000
+TOGETHER, CACHED_WORDS = 256, 100_000
 
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -238,14 +238,12 @@ def encode(table: DataFrame, model_path: str, text: str = "text", output: str =
         codec = _codec(content)
         try:
             for column in columns:
-                parts = []
                 for start in range(0, max(1, len(column)), TOGETHER):
                     texts = column[start : start + TOGETHER].to_pylist()
                     ids, same = codec.encode(texts)
                     if not codec.by_word:
                         codec.compare(texts, ids.to_pylist(), [None if t is None else codec.reference.encode(t) for t in texts])
-                    parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
-                yield pa.concat_arrays(parts)
+                    yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
         finally:
             codec.forget()  # the worker lives on and may run other stages, which need the memory
 

@@ -202,6 +202,13 @@ def test_toxicity_learns_pairs_that_only_matter_together(spark):
     assert toxicity.fit(table.limit(0)).intercept < -15
 
 
+def test_ids_stay_with_their_texts_in_long_tables(spark, model):
+    rows = [(i, prose(i, i % 7), "a") for i in range(1500)]
+    wanted = sentencepiece.SentencePieceProcessor(model_file=model)
+    found = sentencepiece_codec.encode(frame(spark, rows).coalesce(1), model).select("doc_id", "text", "tokens.ids").collect()
+    assert len(found) == 1500 and all(r.ids == wanted.encode(r.text) for r in found)
+
+
 def test_secrets_are_found_and_blanked(spark):
     # Invented keys in the published formats; none was ever in use.
     rng = random.Random(9)
