@@ -34,8 +34,9 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 SPACE = "▁"
 
-#: Texts encoded together, and distinct words kept with their ids in a worker before it starts afresh.
-TOGETHER, CACHED_WORDS = 256, 100_000
+#: Texts encoded together, new words encoded together (their encodings take far more memory than the ids), and
+#: distinct words kept with their ids in a worker before it starts afresh.
+TOGETHER, NEW_WORDS, CACHED_WORDS = 256, 16_384, 100_000
 
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -199,8 +200,9 @@ class Codec:
         per_text = np.fromiter(map(len, split), np.int64, len(split))
         spread = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
         distinct = spread.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.known]:
-            self.learn(new)
+        new = [w for w in distinct if w not in self.known]
+        for start in range(0, len(new), NEW_WORDS):
+            self.learn(new[start : start + NEW_WORDS])
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[spread.indices.to_numpy()]
         sizes = self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
