@@ -2,6 +2,9 @@
 
 Toxic documents go, one of each group of near-duplicates stays, secrets are blanked out, the sources are
 mixed to their target weights, and what is left is encoded as token ids.
+
+Stages that run Python set the session's Arrow batches to ``BATCH_ROWS`` rows where they are larger: Spark's
+default of 10,000 texts takes tens of megabytes in each Python worker and several times that in its executor.
 """
 
 from __future__ import annotations
@@ -13,15 +16,25 @@ from leaklens.llm import secret_scan, sentencepiece_codec, simhash, source_mix,
 from leaklens.llm.queries import piece_model
 from leaklens.session import work_path
 
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half, by a model learned from the labelled ones."""
+    _small_batches(spark)
     machine = toxicity.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.score(F.col("text"), machine) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group whose fingerprints differ by two bits or fewer."""
+    _small_batches(spark)
     return simhash.keep_one_per_group(docs)
 
 
@@ -37,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with the token ids of their texts in ``tokens``, or the first free name with more underscores."""
+    _small_batches(spark)
     output, taken = "tokens", {c.lower() for c in docs.columns}
     while output in taken:
         output += "_"
