@@ -36,7 +36,7 @@ SPACE = "▁"
 
 #: Texts encoded together, new words encoded together (their encodings take far more memory than the ids), and
 #: distinct words kept with their ids in a worker before it starts afresh.
-TOGETHER, NEW_WORDS, CACHED_WORDS = 256, 16_384, 100_000
+TOGETHER, NEW_WORDS, CACHED_WORDS = 256, 4096, 100_000
 
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
