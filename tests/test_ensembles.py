@@ -65,6 +65,20 @@ def test_sums_are_added_in_levels(spark):
     assert found._jdf.queryExecution().logical().toString().count("FlatMapGroupsInPandas") == 3
 
 
+def test_a_pass_shuffles_no_more_sums_for_more_partitions(spark, monkeypatch):
+    cores, add_up, seen = spark.sparkContext.defaultParallelism, training.add_up, []
+
+    def watched(parts, tasks):
+        seen.append(parts.agg(F.count("*"), F.sum(F.element_at("sums", -4) + F.element_at("sums", -1))).first())
+        return add_up(parts, tasks)
+
+    monkeypatch.setattr(training, "add_up", watched)
+    rows = spark.range(900).selectExpr("array(id % 7, id % 10) pixels", "id % 10 label", "id % 5 = 0 is_val").repartition(3 * cores)
+    training.train(rows, [1, 2], epochs=1, features=2)
+    assert len(seen) == 2
+    assert all(sums <= 2 * cores and images == 2 * 900 for sums, images in seen)
+
+
 def linear_hits(x, y, held, wanted):
     """Held-out images that a linear softmax model gets right, stopped where its held-out loss is least."""
     w, m, v, best = np.zeros((x.shape[1] + 1, 10)), 0.0, 0.0, (np.inf, 0)
