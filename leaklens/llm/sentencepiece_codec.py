@@ -27,6 +27,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ SPACE = "▁"
 
 #: Texts encoded together, new words encoded together (their encodings take far more memory than the ids), and
 #: distinct words kept with their ids in a worker before it starts afresh.
-TOGETHER, NEW_WORDS, CACHED_WORDS = 256, 4096, 100_000
+TOGETHER, NEW_WORDS, CACHED_WORDS = 256, 4096, 200_000
 
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -161,11 +162,14 @@ class Codec:
         model = read_model(content)
         self.tokenizer = build_tokenizer(model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=content)
+        # Normalised words hold no plain spaces, so many can be encoded as one text that is cut at spaces.
         self.words = Tokenizer(self.tokenizer.model)
-        self.words.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
+        self.words.pre_tokenizer = pre_tokenizers.Split(" ", "removed") if model.mark_spaces else None
+        self.pieces = pa.array([bytes([int(text[3:5], 16)]) if kind == BYTE else text.encode() for text, _, kind in model.pieces], pa.binary())
         crossing = any(SPACE in text.lstrip(SPACE) for text, _, _ in model.pieces)
         # The library puts a mark in front of what it encodes, as each word has one, so words can be compared.
         self.by_word = model.dummy_prefix and model.mark_spaces and not crossing
+        self.only_marks = model.dummy_prefix and model.mark_spaces and not model.charsmap and not model.single_spaces
         self.word = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
         self.forget()
 
@@ -175,26 +179,40 @@ class Codec:
         self.ends = np.zeros(1, np.int64)
         self.same = np.empty(0, bool)
 
+    def normalize(self, text: str) -> str:
+        """The text as the model sees it."""
+        return f" {text}".replace(" ", SPACE) if self.only_marks else self.tokenizer.normalizer.normalize_str(text)
+
     def learn(self, words: list[str]) -> None:
-        """Encode words not seen before, with all threads the worker may use, and decode them again."""
-        found = [e.ids for e in self.words.encode_batch_fast(words, add_special_tokens=False)]
+        """Encode words not seen before, and decode them again by joining the bytes of their pieces."""
         if self.by_word:
             plain = [w.removeprefix(SPACE).replace(SPACE, " ") for w in words]
-            wanted = self.reference.encode(plain, num_threads=1)
             # Nothing is encoded of an empty text, so the mark alone is looked up.
-            self.compare(words, found, [ids if p else [self.reference.piece_to_id(SPACE)] for p, ids in zip(plain, wanted, strict=True)])
-        back = self.words.decode_batch(found, skip_special_tokens=False)
+            wanted = self.reference.encode(plain, num_threads=1)
+            found = [ids if p else [self.reference.piece_to_id(SPACE)] for p, ids in zip(plain, wanted, strict=True)]
+        else:
+            found = self.encode_each(words)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        if self.by_word:
+            together, = self.words.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            if not np.array_equal(together.ids, ids):
+                self.compare(words, self.encode_each(words), found)
+        ends = np.cumsum([0, *map(len, found)])
+        back = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), self.pieces.take(pa.array(ids))), b"")
+        same = pc.equal(back, pa.array(words, pa.string()).cast(pa.binary()))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        self.same = np.concatenate([self.same, np.fromiter(map(str.__eq__, back, words), bool, len(words))])
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
+        self.same = np.concatenate([self.same, same.to_numpy(zero_copy_only=False)])
+
+    def encode_each(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.words.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> tuple[pa.ListArray, pa.BooleanArray]:
         """Token ids of each text, and whether they decode to the normalised text."""
         if len(self.known) > CACHED_WORDS:
             self.forget()
-        clean = [self.tokenizer.normalizer.normalize_str(t) if t else "" for t in texts]
+        clean = [self.normalize(t) if t else "" for t in texts]
         self.compare(texts, clean, [self.reference.normalize(t) if t else "" for t in texts])
         split = [self.word.findall(t) for t in clean]
         per_text = np.fromiter(map(len, split), np.int64, len(split))

@@ -170,6 +170,26 @@ def test_a_wrong_id_in_any_text_fails(model):
         codec.encode(texts)
 
 
+def test_new_words_are_encoded_together(model):
+    with open(model, "rb") as file:
+        codec = sentencepiece_codec.Codec(file.read())
+    words, encoded = codec.words, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return words.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(words, name)
+
+    codec.words = Counted()
+    texts = ["one  two   \U0001f600 <0x41> </s>", " ", "three\nfour\u00a0five "] + [prose(i, 50) for i in range(20)]
+    ids, same = codec.encode(texts)
+    assert ids.to_pylist() == codec.reference.encode(texts) and all(same.to_pylist())
+    assert len(encoded) == 1
+
+
 def test_unigram_model_gives_the_same_ids():
     def field(number, value):
         head = bytes([number << 3 | 2, len(value)]) if isinstance(value, bytes) else bytes([number << 3, value])
