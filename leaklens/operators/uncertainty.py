Score images in Arrow batches instead of one pixel at a time

Symptom: robustness_curves spends nearly all of its time in the JVM, about half a millisecond for each perturbed image.
Evidence: Its one large stage took 475 task seconds for 871,794 scored images. Perturbing the images alone was a small part of that; the rest was nested array expressions, which Spark interprets for every pixel, class and member, and a softmax that summed all classes again for each class.
Fix: The class scores of a member are computed for a whole Arrow batch with numpy, adding pixels in the same order as before, and the softmax takes the maximum and the sum once per member.
Effect: at 1 GB of input CPU 2336 -> 365 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 177 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 15223 -> 1202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 790 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1455 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 159 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,22 +1,25 @@
 """Classification uncertainty on image rows: normalisation, member scoring, softmax and evidential
 predictions, ensemble uncertainty, perturbations and their summaries.
 
-Images are 1 x 8 x 8 pixel arrays in row-major order.  Every per-sample computation is an array
-expression (``transform`` / ``aggregate`` / ``zip_with``) evaluated inside whole-stage code
-generation; the members of an ensemble are scored inside the row.
-Only the log-gamma and digamma functions of the evidential loss, which Spark lacks, run in
-Arrow-batched ``mapInPandas`` tasks.
+Images are 1 x 8 x 8 pixel arrays in row-major order.  Most per-sample computations are array
+expressions (``transform`` / ``aggregate`` / ``zip_with``), and the members of an ensemble are scored
+inside the row.  Two run on Arrow batches: the logits, as Spark interprets such expressions element by
+element and a logit takes one step per pixel, and the log-gamma and digamma functions of the evidential
+loss, which Spark lacks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 # Normalisation constants of the digit images (mean and standard deviation of the pixel scale).
 PIXEL_MEAN, PIXEL_STD = 0.1307, 0.3081
@@ -65,15 +68,26 @@ def renormalize(x: Column) -> Column:
     return F.transform(x, lambda v: (v - PIXEL_MEAN) / PIXEL_STD)
 
 
-def member_logits(pixels: Column, member: Column) -> Column:
-    """Logits of the fixed stand-in member ``member``: z_c = sum_j p_j (((m+1)(c+3)(j+1) mod 7) - 3) / 10."""
-    idx = F.sequence(_lit(0), _lit(PIXELS - 1))
+@F.arrow_udf(ArrayType(DoubleType()))
+def member_logits(pixels: pa.Array, member: pa.Array) -> pa.Array:
+    """Logits of the fixed stand-in member ``member``: z_c = sum_j p_j (((m+1)(c+3)(j+1) mod 7) - 3) / 10.
 
-    def logit(c: Column) -> Column:
-        return F.aggregate(idx, _lit(0.0), lambda acc, j: acc + F.element_at(pixels, j + 1)
-                           * ((((member + 1) * (c + 3) * (j + 1)) % 7) - 3) / 10.0)
-
-    return F.transform(F.sequence(_lit(0), _lit(CLASSES - 1)), logit)
+    Every logit adds its pixels in order, so classes with equal weights get equal logits.
+    """
+    values = pc.list_slice(pixels, 0, PIXELS, return_fixed_size_list=True).values
+    known = values.is_valid().to_numpy(zero_copy_only=False).reshape(-1, PIXELS).all(axis=1)
+    images = values.to_numpy(zero_copy_only=False).reshape(-1, PIXELS)
+    members, classes, places = member.to_numpy(), np.arange(CLASSES)[:, None], np.arange(1, PIXELS + 1)
+    logits = np.zeros((len(pixels), CLASSES))
+    for m in np.unique(members):
+        rows = members == m
+        scored = np.zeros((CLASSES, rows.sum()))
+        weights = (m + 1) * (classes + 3) * places % 7 - 3
+        for pixel, weight in zip(images[rows].T.copy(), weights.T, strict=True):
+            scored += pixel * weight[:, None] / 10.0
+        logits[rows] = scored.T
+    starts = np.arange(0, logits.size + 1, CLASSES, dtype="int32")
+    return pa.ListArray.from_arrays(starts, pa.array(logits.ravel(), mask=np.repeat(~known, CLASSES)))
 
 
 def score_members(images: DataFrame, members: int = MEMBERS) -> DataFrame:
@@ -88,6 +102,14 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, _lit(0.0), lambda a, v: a + v)
 
 
+def each_with(values: Column, shared: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine(value, shared)`` for each of the class values.
+
+    Inside ``transform``, an expression over the whole array would be computed again for every value.
+    """
+    return F.zip_with(values, F.array_repeat(shared, CLASSES), combine)
+
+
 def softmax(z: Column) -> Column:
     mx = F.array_max(z)
     ex = F.transform(z, lambda v: F.exp(v - mx))
@@ -215,9 +237,9 @@ def ensemble_summary(table: DataFrame, keys: list[str], members: str = "members"
 def member_probabilities(images: DataFrame, members: int = MEMBERS) -> DataFrame:
     """Adds ``members``: the class probabilities of the stand-in members for each row's ``pixels``."""
     logits = F.array(*(member_logits(F.col("pixels"), F.lit(m)) for m in range(members)))
-    scaled = F.transform("_z", lambda z: F.transform(z, lambda v: F.exp(v - F.array_max(z))))
+    scaled = F.transform("_z", lambda z: each_with(z, F.array_max(z), lambda v, top: F.exp(v - top)))
     rows = pinned(pinned(images, "_z", logits), "_e", scaled)
-    return pinned(rows, "members", F.transform("_e", lambda e: F.transform(e, lambda v: v / _sum(e)))).drop("_z", "_e")
+    return pinned(rows, "members", F.transform("_e", lambda e: each_with(e, _sum(e), lambda v, total: v / total))).drop("_z", "_e")
 
 
 def ensemble_uncertainty(images: DataFrame) -> DataFrame:

@@ -33,6 +33,35 @@ def test_exact_jobs_match_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_member_logits_in_plain_python(spark):
+    pixels = [(7 * j % 64) / 9 - 3 for j in range(64)]
+    hole = [*pixels[:-1], None]
+    rows = spark.createDataFrame([(1, pixels), (1, pixels), (None, pixels), (2, hole), (3, None)], "sample_id long, pixels array<double>")
+    scored = uncertainty.score_members(rows.selectExpr("*", "1 AS label")).collect()
+    assert len(scored) == 25
+    for row in scored:
+        expected = [None] * 10
+        if row.sample_id not in (2, 3):
+            expected = [0.0] * 10
+            for c in range(10):
+                for j, pixel in enumerate(pixels):
+                    expected[c] += pixel * ((row.member + 1) * (c + 3) * (j + 1) % 7 - 3) / 10.0
+        assert row.logits == expected
+    assert uncertainty.score_members(rows.selectExpr("*", "1 AS label").limit(0)).count() == 0
+
+
+def test_images_are_scored_in_batches(spark, sf001):
+    for job in (digits.score_members, digits.ensemble_uncertainty, digits.robustness_curves):
+        assert "ArrowEvalPython" in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_members_without_an_image_have_no_probabilities(spark):
+    rows = spark.createDataFrame([(1, None), (2, [0.5] * 64)], "sample_id long, pixels array<double>")
+    found = {r.sample_id: r.members for r in uncertainty.member_probabilities(rows).collect()}
+    assert found[1] == [[None] * 10] * 5
+    assert all(abs(sum(p) - 1) < 1e-12 for p in found[2])
+
+
 def test_dirichlet_check_value(spark):
     # alpha (1, 1) with label 0: data term 1, divergence from the flat Dirichlet 0.
     import pandas as pd
