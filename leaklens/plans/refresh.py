Backfills compute the days of a run together

Symptom: taxi_mart_backfill_resume reads all trips again for every week of each mart.
Evidence: With two marts and five weekly chunks there were ten scans: 3,607,072 rows read from the smaller input, 36,072,282 from the larger one, each by a stage that kept a week.
Fix: A backfill computes all days it is going to refresh at once, on first use, and refreshes its chunks from that result. If they can't be computed together, each chunk computes its own days as before, so a bad day still fails only with its chunk.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 544 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 2.07 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 168 MB; at 6 GB of input CPU 3328 -> 1921 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 40.89 -> 12.39 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 84 -> 201 MB; with hot keys, at 1 GB of input CPU 854 -> 578 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 2.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -7,16 +7,19 @@ with a static ``INSERT OVERWRITE ... PARTITION``, matching delete-then-insert se
 is logged as running before the write and as success (with its row count) or failed afterwards.
 
 A backfill splits the pending days (latest status not success) into chunks and refreshes every
-asset per chunk; after a stop or a failure, running it again redoes only the pending days.
+asset per chunk; after a stop or a failure, running it again redoes only the pending days.  The chunks
+of one run are computed together, so the source is read once per asset and run, not once per chunk.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from leaklens import session
 from leaklens.plans import runlog
 
+log = logging.getLogger(__name__)
+
 _DAY_IN_PATH = re.compile(r"partition_date=(\d{4}-\d{2}-\d{2})")
 
 
@@ -115,6 +120,27 @@ def pending_days(spark: SparkSession, log_path: str, asset: str, days: Sequence[
     return [d for d in days if d not in done]
 
 
+def computed_together(asset: Asset, days: Sequence[str]) -> Asset:
+    """``asset`` with ``days`` computed on first use, for refreshes of some of them at a time.
+
+    If they can't be computed together, each refresh computes its own, so that a bad day fails only with its chunk.
+    """
+    @cache
+    def whole() -> DataFrame | None:
+        wanted = F.col(asset.partition_col).isin([F.lit(d).cast("date") for d in days])
+        try:
+            return session.materialize(asset.build(days).where(wanted))
+        except Exception:
+            log.exception("%s: the days are computed chunk by chunk", asset.name)
+            return None
+
+    def build(some: list[str]) -> DataFrame:
+        found = whole()
+        return asset.build(some) if found is None else found
+
+    return replace(asset, build=build)
+
+
 def backfill(spark: SparkSession, assets: Sequence[Asset], days: Sequence[str], log_path: str,
              chunk_days: int = 31, max_chunks: int | None = None, keep_going: bool = True) -> DataFrame:
     """Refresh every asset over ``days``, chunk by chunk, redoing only what is not yet a success.
@@ -125,12 +151,15 @@ def backfill(spark: SparkSession, assets: Sequence[Asset], days: Sequence[str],
     done_chunks = 0
     for asset in assets:
         todo = pending_days(spark, log_path, asset.name, days)
-        for i in range(0, len(todo), chunk_days):
-            if max_chunks is not None and done_chunks >= max_chunks:
-                break
-            done_chunks += 1
+        chunks = [todo[i:i + chunk_days] for i in range(0, len(todo), chunk_days)]
+        if max_chunks is not None:
+            chunks = chunks[:max(max_chunks - done_chunks, 0)]
+        done_chunks += len(chunks)
+        if len(chunks) > 1:
+            asset = computed_together(asset, [day for chunk in chunks for day in chunk])
+        for chunk in chunks:
             try:
-                refresh_partitions(spark, asset, todo[i:i + chunk_days], log_path)
+                refresh_partitions(spark, asset, chunk, log_path)
             except Exception:
                 if not keep_going:
                     raise

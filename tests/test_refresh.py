@@ -1,5 +1,6 @@
 """A refresh leaves exactly what the source holds for the requested days."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -57,3 +58,29 @@ def test_failed_day_keeps_its_rows_and_is_logged(spark, mart):
         refresh.refresh_partitions(spark, asset, DAYS[:1], log)
     assert held() == {"2024-01-01": 1, "2024-01-02": 2}
     assert status() == {"2024-01-01": "failed", "2024-01-02": "success"}
+
+
+def test_backfill_computes_the_days_of_a_run_together(spark, mart):
+    rows, asset, log, held, status = mart
+    asked = []
+    counted = dataclasses.replace(asset, build=lambda days: asked.append(list(days)) or asset.build(days))
+    refresh.backfill(spark, [counted], [*rows], log, chunk_days=1, max_chunks=2)
+    assert asked == [DAYS] and held() == {"2024-01-01": 1, "2024-01-02": 2}
+    refresh.backfill(spark, [counted], [*rows], log, chunk_days=1)
+    assert asked == [DAYS, ["2024-01-03"]] and held() == rows
+    assert set(status().values()) == {"success"}
+
+
+def test_bad_day_of_a_backfill_fails_alone(spark, mart):
+    rows, asset, log, held, status = mart
+
+    def build(days):
+        if "2024-01-02" in days:
+            raise ValueError("bad day")
+        return asset.build(days)
+
+    refresh.backfill(spark, [dataclasses.replace(asset, build=build)], [*rows], log, chunk_days=1)
+    assert held() == {"2024-01-01": 1, "2024-01-03": 3}
+    assert status() == {"2024-01-01": "success", "2024-01-02": "failed", "2024-01-03": "success"}
+    refresh.backfill(spark, [asset], [*rows], log, chunk_days=1)
+    assert held() == rows and set(status().values()) == {"success"}
