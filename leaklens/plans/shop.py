The warehouse build cleans its raw tables once

Symptom: leak_warehouse_build cleans the raw tables again for every mart, for the checks and for each report.
Evidence: It wrote the staging tables, yet both marketplace marts, the quality checks and four reports joined items, payments and reviews to the raw orders again, and the trip marts, checks and trip reports filtered the raw trips again.
Fix: Marts, checks and reports of the build read the stored staging tables, and the checks take the raw row counts from loading instead of counting again. Jobs that run alone still clean the raw tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2761 -> 2179 s, shuffle 2.98 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 4.19 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 326 -> 255 MB; at 6 GB of input CPU 8922 -> 6894 s, shuffle 17.03 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 39.46 -> 25.03 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 2787 -> 2529 s, shuffle 2.85 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 4.18 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 326 -> 255 MB.

@@ -3,14 +3,15 @@
 Every job takes the Spark session and the folder holding the ``shop_*`` tables.  Staging is lazy:
 ``staged`` returns the seven cleaned frames (orders first; items, payments and reviews keep only
 surviving orders) and each report is one plan over them, so Catalyst prunes every scan to the
-columns the report needs.  Jobs that persist tables write below ``location``, or under the
-session's shared folder if none is named.
+columns the report needs.  Marts, checks and reports take staging tables that are stored already as
+``tables`` instead of cleaning the raw ones again.  Jobs that persist tables write below ``location``,
+or under the session's shared folder if none is named.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,8 @@ from leaklens.streaming import summary_mart
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
+
 MART_START, MART_END = "2017-01-01", "2018-11-30"
 SELLER_MART, SUMMARY_MART = "mart_olist_daily_seller", "mart_olist_daily_summary"
 STAGED_TABLES = ["orders", "order_items", "payments", "reviews", "customers", "sellers", "products"]
@@ -159,12 +162,18 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 # --- quality checks --------------------------------------------------------------------------------
 
-def run_checks(spark: SparkSession, root: str, results_path: str) -> DataFrame:
-    """Run the ten checks, append them with their check time; returns the rows just appended."""
-    seen = Observation("raw trips")
-    counted = taxi.raw_trips(spark, root).observe(seen, F.count(F.lit(1)).alias("rows"))
-    frames = staged(spark, root) | {"trips": taxi.clean_month(counted)}
-    results = quality.staging_checks(spark, frames, {"trips": lambda: seen.get["rows"], "orders": raw(spark, root, "shop_orders").count})
+def run_checks(spark: SparkSession, root: str, results_path: str, tables: Tables | None = None,
+               raw_rows: Mapping[str, Callable[[], int]] | None = None) -> DataFrame:
+    """Run the ten checks, append them with their check time; returns the rows just appended.
+
+    With stored ``tables``, ``raw_rows`` gives the rows that trips and orders were staged from.
+    """
+    if tables is None:
+        seen = Observation("raw trips")
+        counted = taxi.raw_trips(spark, root).observe(seen, F.count(F.lit(1)).alias("rows"))
+        tables = staged(spark, root) | {"trips": taxi.clean_month(counted)}
+        raw_rows = {"trips": lambda: seen.get["rows"], "orders": raw(spark, root, "shop_orders").count}
+    results = quality.staging_checks(spark, tables, raw_rows)
     # Stamped after the checks have run, however long they took.
     results = session.materialize(results.withColumn("checked_at", F.localtimestamp()))
     results.write.mode("append").parquet(results_path)
@@ -195,8 +204,8 @@ def dq_report(spark: SparkSession, root: str, as_of=None, location: str | None =
 # --- reports -----------------------------------------------------------------------------------------
 
 def seller_leak_report(spark: SparkSession, root: str, min_orders: int = 50, n: int = 20,
-                       rank_on_rounded: bool = False) -> DataFrame:
-    s = staged(spark, root)
+                       rank_on_rounded: bool = False, tables: Tables | None = None) -> DataFrame:
+    s = tables or staged(spark, root)
     return sellers.seller_leak(s["orders"], s["order_items"], s["sellers"], s["reviews"],
                                min_orders=min_orders, n=n, rank_on_rounded=rank_on_rounded)
 
@@ -207,14 +216,14 @@ def seller_repeat_loss(spark: SparkSession, root: str, min_orders: int = 50, n:
                                       min_orders=min_orders, n=n)
 
 
-def state_summary(spark: SparkSession, root: str) -> DataFrame:
-    s = staged(spark, root)
+def state_summary(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    s = tables or staged(spark, root)
     return sellers.state_summary(s["sellers"], s["order_items"], s["orders"], s["reviews"])
 
 
 def cohort_retention_report(spark: SparkSession, root: str, horizon: int = 6,
-                            min_size: int | None = 100) -> DataFrame:
-    s = staged(spark, root)
+                            min_size: int | None = 100, tables: Tables | None = None) -> DataFrame:
+    s = tables or staged(spark, root)
     return cohorts.cohort_retention(s["orders"], s["customers"], horizon, min_size)
 
 
@@ -223,8 +232,8 @@ def cohort_matrix(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_matrix(s["orders"], s["customers"], 6, 100)
 
 
-def order_daily_kpi(spark: SparkSession, root: str) -> DataFrame:
-    s = staged(spark, root)
+def order_daily_kpi(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
+    s = tables or staged(spark, root)
     return marts.order_daily_kpi(s["orders"], s["order_items"], s["reviews"])
 
 
@@ -245,9 +254,9 @@ def delay_review_curve(spark: SparkSession, root: str) -> DataFrame:
 
 # --- daily marts ---------------------------------------------------------------------------------------
 
-def mart_assets(spark: SparkSession, root: str, base: str) -> list[refresh.Asset]:
+def mart_assets(spark: SparkSession, root: str, base: str, tables: Tables | None = None) -> list[refresh.Asset]:
     def frames(days: list[str]) -> dict[str, DataFrame]:
-        s = staged(spark, root)
+        s = dict(tables or staged(spark, root))
         lo, hi = F.lit(min(days)).cast("date"), F.lit(max(days)).cast("date")
         s["orders"] = s["orders"].where(F.col("purchase_date").between(lo, hi))
         return s
@@ -301,18 +310,18 @@ def shop_mart_backfill_resume(spark: SparkSession, root: str, stop_after_chunks:
 
 # --- dashboard export -------------------------------------------------------------------------------
 
-def dashboard_reports(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
+def dashboard_reports(spark: SparkSession, root: str, tables: Tables | None = None) -> dict[str, Callable[[], DataFrame]]:
     """The eight dashboard reports by file name, each built only when its file is written."""
-    trips = cache(lambda: taxi.month_marts(spark, root))  # one scan of the trips for three reports
+    trips = cache(lambda: taxi.month_marts(spark, root, tables and tables["trips"]))  # one scan of the trips for three reports
     return {
         "taxi_zone_summary": lambda: flows.zone_summary(*trips(), taxi.raw_zones(spark, root)),
         "taxi_daily_kpi": lambda: flows.trip_daily_kpi(trips()[0]),
         "taxi_top_routes": lambda: flows.top_routes(trips()[1], taxi.raw_zones(spark, root), 100),
         "taxi_zone_lookup": lambda: taxi.zone_dimension(spark, root),
-        "olist_seller_leak": lambda: seller_leak_report(spark, root, n=100, rank_on_rounded=True),
-        "olist_daily_kpi": lambda: order_daily_kpi(spark, root),
-        "olist_cohort_retention": lambda: cohort_retention_report(spark, root, horizon=12, min_size=100),
-        "olist_state_summary": lambda: state_summary(spark, root),
+        "olist_seller_leak": lambda: seller_leak_report(spark, root, n=100, rank_on_rounded=True, tables=tables),
+        "olist_daily_kpi": lambda: order_daily_kpi(spark, root, tables),
+        "olist_cohort_retention": lambda: cohort_retention_report(spark, root, horizon=12, min_size=100, tables=tables),
+        "olist_state_summary": lambda: state_summary(spark, root, tables),
     }
 
 

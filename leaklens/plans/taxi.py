@@ -48,13 +48,13 @@ def valid_trips(spark: SparkSession, root: str) -> DataFrame:
     return clean_month(raw_trips(spark, root))
 
 
-def month_marts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The month's zone and route marts from one scan of the trips.
+def month_marts(spark: SparkSession, root: str, staged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The month's zone and route marts from one scan of the trips, or of ``staged`` if they are stored already.
 
     Trips are aggregated once per (day, pickup zone, dropoff zone) and checkpointed; both marts are
     roll-ups of that table, so the reports built on them never rescan the trip files.
     """
-    flows = session.materialize(marts.flow_day_sums(valid_trips(spark, root), MONTH_START, MONTH_LAST))
+    flows = session.materialize(marts.flow_day_sums(staged or valid_trips(spark, root), MONTH_START, MONTH_LAST))
     return (marts.zone_day_mart(marts.zone_sums_from_flows(flows)), marts.pair_day_mart(flows))
 
 
@@ -100,9 +100,10 @@ def taxi_staging_build(spark: SparkSession, root: str, location: str | None = No
 
 # --- marts with refresh and backfill -----------------------------------------------------------
 
-def mart_assets(spark: SparkSession, root: str, base: str) -> list[refresh.Asset]:
+def mart_assets(spark: SparkSession, root: str, base: str, staged: DataFrame | None = None) -> list[refresh.Asset]:
+    """The daily marts, built from ``staged`` trips if they are stored already."""
     def staged_for(days: list[str]) -> DataFrame:
-        return trips.clean_trips(raw_trips(spark, root), MONTH_START, MONTH_END).where(
+        return (staged or valid_trips(spark, root)).where(
             F.col("pickup_date").between(F.lit(min(days)).cast("date"), F.lit(max(days)).cast("date")))
 
     return [
